@@ -219,3 +219,46 @@ def infer_corrections(filings: DataFrame, ligatures=schemas.LIGATURES) -> DataFr
     known = pairs.join(vocab.select(F.col("word").alias("candidate")), "candidate", "inner")
     one = known.groupBy("word").agg(F.count(F.lit(1)).alias("_n"), F.min("candidate").alias("repaired")).where("_n = 1")
     return one.join(counts, "word", "inner").select(F.col("word").alias("damaged"), "repaired", "n_occurrences")
+
+
+def candidate_statement_lines(repaired: DataFrame) -> DataFrame:
+    """Every line shaped like a statement row, known label or not: a text
+    prefix with no digit, '$' or '(' followed only by amounts, laid out as two
+    or four-plus columns."""
+    lines = repaired.select("raw_id", "company_id", "fiscal_year",
+                            F.posexplode(F.split("repaired_text", "\n", -1)).alias("_i", "_line"))
+    t = exprs.strip_ws("_line")
+    rows = lines.select("raw_id", "company_id", "fiscal_year", (F.col("_i") + 1).cast("int").alias("line_no"),
+                        t.alias("_t"))
+    head = F.regexp_extract("_t", r"^[^\d$(\-]*", 0)
+    rows = (rows.withColumn("label", exprs.strip_ws(head))
+            .withColumn("rest", F.col("_t").substr(F.length(head) + 1, F.lit(1 << 30))))
+    rows = rows.where(F.col("label").rlike("[A-Za-z]") & (F.length("rest") > 0) & ~F.col("rest").rlike("[A-Za-z]"))
+    return extract_statement_rows(rows)
+
+
+def learn_label_aliases(repaired: DataFrame, facts: DataFrame, aliases: DataFrame,
+                        min_share: float = 0.5, min_lines: int = 2) -> DataFrame:
+    """Which printed labels denote which metrics: a line agrees with a metric
+    when its current value equals the issuer's full-year fact for the
+    document's year, or its prior value the fact for the year before.  Votes
+    are equi-joins on (issuer, year, value), so no line is paired with every
+    fact."""
+    lines = candidate_statement_lines(repaired).where(F.col("fiscal_year").isNotNull())
+    fy = facts.where(F.col("fiscal_period") == "FY").select("company_id", "fiscal_year", "metric_name",
+                                                           F.col("metric_value").alias("_v"))
+    cur = lines.join(fy, (lines["company_id"] == fy["company_id"]) & (lines["fiscal_year"] == fy["fiscal_year"])
+                     & (lines["current_value"] == fy["_v"]), "inner").select(lines["raw_id"], lines["line_no"],
+                                                                             lines["label"], fy["metric_name"])
+    prev = lines.join(fy, (lines["company_id"] == fy["company_id"]) & (lines["fiscal_year"] - 1 == fy["fiscal_year"])
+                      & (lines["prior_value"] == fy["_v"]), "inner").select(lines["raw_id"], lines["line_no"],
+                                                                              lines["label"], fy["metric_name"])
+    votes = cur.unionByName(prev).distinct()
+    per_label = lines.groupBy("label").agg(F.count(F.lit(1)).alias("n_lines"))
+    agree = votes.groupBy("label", "metric_name").agg(F.count(F.lit(1)).alias("n_agreeing"))
+    known = aliases.select("label", F.col("metric_name").alias("known_metric"))
+    out = (agree.join(per_label, "label").join(known, "label", "left")
+           .withColumn("share", F.col("n_agreeing") / F.col("n_lines")))
+    return out.select("label", "metric_name", "n_lines", "n_agreeing", "share", "known_metric",
+                      ((F.col("share") >= min_share) & (F.col("n_agreeing") >= min_lines)).alias("proposed"),
+                      F.col("known_metric").isNull().alias("is_new_label"))

@@ -15,6 +15,7 @@ from recontab.operators import documents as docs_ops
 from recontab.operators import facts as fact_ops
 from recontab.operators import quality, reconcile as rec, reports, sketches, text as text_ops
 from recontab.sources import api_documents, manifests, releases
+from recontab.plans.store import shared_folder
 from recontab.sources.tables import table
 
 
@@ -125,6 +126,7 @@ def late_arrivals(spark, base):
 
 
 def issuer_identity_groups(spark, base):
+    shared_folder(spark)
     return docs_ops.issuer_identity_groups(table(spark, base, "issuers"))
 
 
@@ -356,3 +358,8 @@ def approx_distinct_metric_keys(spark, base):
 
 def approx_difference_quantiles(spark, base):
     return sketches.approx_difference_quantiles(table(spark, base, "comparison_log"))
+
+
+def learn_label_aliases(spark, base):
+    return text_ops.learn_label_aliases(_repaired(spark, base), loaded_facts(spark, base),
+                                        table(spark, base, "label_aliases"))
