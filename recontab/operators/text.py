@@ -22,10 +22,19 @@ from recontab.sources.tables import RULE_TABLE_MAX_ROWS, collect_bounded, fits
 LITERAL_DICTIONARY_MAX = 2_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Per-document text work is CPU-bound: when the scan yields fewer
+    partitions than the cluster has cores (a few large files), spread the rows
+    over the cores first.  A scan that is already split is left as it is, so
+    no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def pdf_corpus(filings: DataFrame) -> DataFrame:
     """Fetched documents with a body whose source type ends in 'pdf'."""
-    return (filings.where(F.col("body").isNotNull() & F.col("source_type").endswith("pdf"))
-            .select("raw_id", "company_id", "source_type", "fiscal_year", "fiscal_period", "body"))
+    return spread(filings.where(F.col("body").isNotNull() & F.col("source_type").endswith("pdf"))
+                  .select("raw_id", "company_id", "source_type", "fiscal_year", "fiscal_period", "body"))
 
 
 def tokens(text: str | Column) -> Column:
@@ -56,12 +65,19 @@ def _literal_fixes(text: Column, fixes: dict[str, str], guards: list[str]) -> Co
     table = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in sorted(fixes.items())))
     guard = exprs.string_array(guards)
 
-    def fix(t: Column) -> Column:
+    def look_up(t: Column) -> Column:
+        candidate = t.rlike(schemas.REPAIRABLE_TOKEN)
         lower = F.lower(t)
-        return _correct(t, F.try_element_at(table, t), F.try_element_at(table, lower),
-                        F.array_contains(guard, lower))
+        return F.struct(t.alias("t"),
+                        F.when(candidate, F.try_element_at(table, t)).alias("exact"),
+                        F.when(candidate, F.try_element_at(table, lower)).alias("fallback"),
+                        F.when(candidate, F.array_contains(guard, lower)).alias("guarded"))
+
+    def fix(x: Column) -> Column:
+        return _correct(x["t"], x["exact"], x["fallback"], F.coalesce(x["guarded"], F.lit(False)))
 
-    return F.transform(tokens(text), fix)
+    # Each token is looked up once; the decision then reads the looked-up fields.
+    return F.transform(F.transform(tokens(text), look_up), fix)
 
 
 def _joined_fixes(corpus: DataFrame, fixes: DataFrame, guards: DataFrame) -> DataFrame:
@@ -134,6 +150,8 @@ def select_statement_lines(repaired: DataFrame, labels: list[str]) -> DataFrame:
     trimmed = exprs.strip_ws("_line")
     lines = lines.select("raw_id", "company_id", "fiscal_year", (F.col("_i") + 1).cast("int").alias("line_no"),
                          trimmed.alias("_t"))
+    firsts = sorted({lab[:1] for lab in labels if lab})
+    lines = lines.where(F.substring("_t", 1, 1).isin(*firsts)) if "" not in labels else lines
     t = F.col("_t")
     options = exprs.string_array(labels)
     hit = F.filter(options, lambda lab: F.startswith(t, lab)
