@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.functions import exprs
+from recontab.sources.tables import spread
 
 _KEEP = ("metric_value", "unit", "currency", "raw_id", "retrieved_at")
 
@@ -69,7 +70,7 @@ def with_validity(batches: DataFrame, issuers: DataFrame, filings: DataFrame) ->
     """Add ``violations`` (reference rules first, then domain rules),
     ``first_error`` and ``is_valid``.  A foreign currency is reported but does
     not reject the row."""
-    flagged = with_reference_flags(batches, issuers, filings)
+    flagged = with_reference_flags(spread(batches), issuers, filings)
     checks = [("unknown_company", F.col("missing_company")),
               ("unknown_document", F.col("missing_document"))] + domain_rule_checks()
     rejecting = [broken for name, broken in checks if name != "bad_currency"]

@@ -17,20 +17,11 @@ from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.functions import exprs
-from recontab.sources.tables import RULE_TABLE_MAX_ROWS, collect_bounded, fits
+from recontab.sources.tables import RULE_TABLE_MAX_ROWS, collect_bounded, fits, spread
 
 LITERAL_DICTIONARY_MAX = 2_000
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Per-document text work is CPU-bound: when the scan yields fewer
-    partitions than the cluster has cores (a few large files), spread the rows
-    over the cores first.  A scan that is already split is left as it is, so
-    no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def pdf_corpus(filings: DataFrame) -> DataFrame:
     """Fetched documents with a body whose source type ends in 'pdf'."""
     return spread(filings.where(F.col("body").isNotNull() & F.col("source_type").endswith("pdf"))

@@ -32,3 +32,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> Da
     """Broadcast hint for a side whose row count is checked first; a larger
     side is returned as is and joined by shuffle."""
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan produced fewer
+    partitions than that (a few large files or row groups).  A scan that is
+    already split is returned as it is, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
