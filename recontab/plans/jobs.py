@@ -27,6 +27,9 @@ from recontab.operators import quality, reconcile as rec, reports, text as text_
 from recontab.plans.store import Store, new_store_root
 from recontab.sources.tables import table
 
+# Spark's JSON default keeps milliseconds only; retrieval times carry microseconds.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 INGEST_COLUMNS = ("company_id", "fiscal_year", "fiscal_period", "metric_name", "extraction_method", "metric_value",
                   "unit", "currency", "raw_id", "ingest_seq", "validation_status")
 
@@ -299,8 +302,9 @@ def export_snapshots_job(spark: SparkSession, base: str, store: Store, facts: Da
         log = table(spark, base, "comparison_log")
     snap = snapshots(issuers, rec.preferred_facts(facts), log, filings)
     path = store.path("snapshots")
-    snap.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
-    return spark.read.schema(snap.schema).json(path)
+    snap.write.mode("errorifexists").option("ignoreNullFields", False) \
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+    return spark.read.schema(snap.schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def export_snapshots(spark: SparkSession, base: str) -> DataFrame:

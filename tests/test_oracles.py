@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from compare import assert_same_rows
-from recontab.plans import queries
+from recontab.plans import jobs, queries
 
 SQL_DIR = Path(queries.__file__).parent / "sql"
 ORACLES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
@@ -19,7 +19,8 @@ def oracle_rows(duck, name: str):
 
 @pytest.mark.parametrize("name", ORACLES)
 def test_query_matches_oracle(spark, duck, data_dir, name):
-    df = getattr(queries, name)(spark, data_dir)
+    query = getattr(queries, name, None) or getattr(jobs, name)
+    df = query(spark, data_dir)
     expected = duck.execute((SQL_DIR / f"{name}.sql").read_text())
     columns = [d[0] for d in expected.description]
     rows = expected.fetchall()
