@@ -8,20 +8,19 @@ import pytest
 
 from compare import assert_same_rows
 from recontab.plans import jobs, queries
+from recontab.streaming import comparisons, documents, facts
 
-SQL_DIR = Path(queries.__file__).parent / "sql"
-ORACLES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-
-
-def oracle_rows(duck, name: str):
-    return duck.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall()
+SQL_FILES = {p.stem: p for d in (Path(queries.__file__).parent / "sql", Path(facts.__file__).parent / "sql")
+             for p in d.glob("*.sql")}
+ORACLES = sorted(SQL_FILES)
+MODULES = (queries, jobs, facts, documents, comparisons)
 
 
 @pytest.mark.parametrize("name", ORACLES)
 def test_query_matches_oracle(spark, duck, data_dir, name):
-    query = getattr(queries, name, None) or getattr(jobs, name)
+    query = next(getattr(m, name) for m in MODULES if hasattr(m, name))
     df = query(spark, data_dir)
-    expected = duck.execute((SQL_DIR / f"{name}.sql").read_text())
+    expected = duck.execute(SQL_FILES[name].read_text())
     columns = [d[0] for d in expected.description]
     rows = expected.fetchall()
     if name == "append_validation_log":
