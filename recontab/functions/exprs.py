@@ -3,7 +3,7 @@ they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recontab import schemas
@@ -108,3 +108,14 @@ def string_array(values) -> Column:
 def key_text(*cols: str) -> Column:
     """Key parts joined as text with '|'."""
     return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+
+
+def explode_rows(df: DataFrame, keep, array: str | Column, *names: str) -> DataFrame:
+    """One row per element of ``array`` (an array or a map), led by its
+    0-based position, with the ``keep`` columns; empty or null arrays give no
+    row.  This is posexplode written as posexplode_outer and a filter on the
+    position: for posexplode Spark infers a ``size(array) > 0`` filter and
+    pushes it below an earlier repartition, so an expensive array (tokenised
+    or repaired text) would be built twice, once before the work is spread."""
+    return (df.select(*keep, F.posexplode_outer(col(array)).alias(*names))
+            .where(F.col(names[0]).isNotNull()))

@@ -91,7 +91,7 @@ def coverage(facts: DataFrame, expected: list[str]) -> DataFrame:
 
 
 def missing_metrics(facts: DataFrame, expected: list[str]) -> DataFrame:
-    return coverage(facts, expected).select(*schemas.PERIOD_KEY, F.explode("missing").alias("metric_name"))
+    return exprs.explode_rows(coverage(facts, expected), schemas.PERIOD_KEY, "missing", "_p", "metric_name").drop("_p")
 
 
 def flag_totals(gross_margin: DataFrame, inventory_share: DataFrame, swing: DataFrame) -> DataFrame:

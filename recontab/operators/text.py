@@ -73,7 +73,7 @@ def _literal_fixes(text: Column, fixes: dict[str, str], guards: list[str]) -> Co
 
 def _joined_fixes(corpus: DataFrame, fixes: DataFrame, guards: DataFrame) -> DataFrame:
     """The same repair for dictionaries too large for a literal map."""
-    toks = corpus.select("raw_id", F.posexplode(tokens("body")).alias("_pos", "_tok"))
+    toks = exprs.explode_rows(corpus, ["raw_id"], tokens("body"), "_pos", "_tok")
     exact = fixes.select(F.col("damaged").alias("_tok"), F.col("repaired").alias("_exact"))
     lower = fixes.select(F.col("damaged").alias("_lower"), F.col("repaired").alias("_fallback"))
     guard = guards.select(F.col("word").alias("_lower"), F.lit(True).alias("_guarded"))
@@ -113,7 +113,7 @@ def repair_corpus(repaired: DataFrame) -> DataFrame:
 def correction_audit(repaired: DataFrame) -> DataFrame:
     """Every replacement in text order, repeats kept."""
     hits = repaired.select("raw_id", F.filter("fixes", lambda x: x["hit"]).alias("_hits"))
-    return hits.select("raw_id", F.posexplode("_hits").alias("_p", "_h")).select(
+    return exprs.explode_rows(hits, ["raw_id"], "_hits", "_p", "_h").select(
         "raw_id", (F.col("_p") + 1).cast("int").alias("pos"),
         F.col("_h.original").alias("original"), F.col("_h.corrected").alias("corrected"),
         F.lit(schemas.CORRECTION_METHOD).alias("method"))
@@ -136,22 +136,35 @@ def label_list(aliases: DataFrame) -> list[str]:
 def select_statement_lines(repaired: DataFrame, labels: list[str]) -> DataFrame:
     """Lines that start with a known label (first in try order) and hold no
     ASCII letter after it.  Lines are split at LF and trimmed of white space."""
-    lines = repaired.select("raw_id", "company_id", "fiscal_year",
-                            F.posexplode(F.split("repaired_text", "\n", -1)).alias("_i", "_line"))
+    lines = exprs.explode_rows(repaired, ["raw_id", "company_id", "fiscal_year"],
+                               F.split("repaired_text", "\n", -1), "_i", "_line")
     trimmed = exprs.strip_ws("_line")
     lines = lines.select("raw_id", "company_id", "fiscal_year", (F.col("_i") + 1).cast("int").alias("line_no"),
                          trimmed.alias("_t"))
     firsts = sorted({lab[:1] for lab in labels if lab})
     lines = lines.where(F.substring("_t", 1, 1).isin(*firsts)) if "" not in labels else lines
     t = F.col("_t")
-    options = exprs.string_array(labels)
-    hit = F.filter(options, lambda lab: F.startswith(t, lab)
-                   & ~t.substr(F.length(lab) + 1, F.lit(1 << 30)).rlike("[A-Za-z]"))
-    chosen = lines.withColumn("label", F.get(hit, 0)).where(F.col("label").isNotNull())
+    pattern = label_pattern(labels)
+    chosen = lines.where(t.rlike(pattern)).withColumn("label", F.regexp_extract(t, pattern, 1))
     return chosen.select("raw_id", "company_id", "fiscal_year", "line_no", "label",
                          t.substr(F.length("label") + 1, F.lit(1 << 30)).alias("rest"))
 
 
+def _literal(text: str) -> str:
+    """``text`` as a Java regular expression that matches it literally."""
+    return "".join("\\" + c if c in _REGEX_PUNCTUATION else c for c in text)
+
+
+_REGEX_PUNCTUATION = set("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
+
+
+def label_pattern(labels: list[str]) -> str:
+    """One anchored alternation of the labels in try order, each followed by
+    a rest without ASCII letters.  Alternatives are tried left to right, so
+    group 1 is the first label in try order that fits the line."""
+    return "^(" + "|".join(_literal(lab) for lab in labels) + ")(?=[^A-Za-z]*\\z)"
+
+
 def amount_value(token: Column) -> Column:
     """Signed value of an amount token: '$', ',', '(' and ')' dropped; negative
     only when the token is bracketed on both sides."""
@@ -165,7 +178,7 @@ def _amount_tokens(rest: Column) -> Column:
 
 
 def extract_amounts(lines: DataFrame) -> DataFrame:
-    exploded = lines.select("raw_id", "line_no", F.posexplode(_amount_tokens(F.col("rest"))).alias("_p", "token"))
+    exploded = exprs.explode_rows(lines, ["raw_id", "line_no"], _amount_tokens(F.col("rest")), "_p", "token")
     return exploded.select("raw_id", "line_no", (F.col("_p") + 1).cast("int").alias("amount_pos"), "token",
                            amount_value(F.col("token")).alias("amount"))
 
@@ -173,13 +186,13 @@ def extract_amounts(lines: DataFrame) -> DataFrame:
 def extract_statement_rows(lines: DataFrame) -> DataFrame:
     """Current and prior values by layout: exactly two amounts are (current,
     prior); four or more end in (current, prior); other counts give no row."""
-    amounts = F.transform(_amount_tokens(F.col("rest")), amount_value)
-    rows = lines.withColumn("_a", amounts).withColumn("_n", F.size("_a"))
+    rows = lines.withColumn("_a", _amount_tokens(F.col("rest"))).withColumn("_n", F.size("_a"))
     rows = rows.where((F.col("_n") == 2) | (F.col("_n") >= 4))
+    # Only the two chosen tokens are parsed, as plain expressions.
     current = F.when(F.col("_n") == 2, F.get("_a", 0)).otherwise(F.try_element_at("_a", F.lit(-2)))
     prior = F.when(F.col("_n") == 2, F.get("_a", 1)).otherwise(F.try_element_at("_a", F.lit(-1)))
     return rows.select("raw_id", "company_id", "fiscal_year", "line_no", "label",
-                       current.alias("current_value"), prior.alias("prior_value"))
+                       amount_value(current).alias("current_value"), amount_value(prior).alias("prior_value"))
 
 
 def canonicalize_labels(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -207,7 +220,7 @@ WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 def ascii_words(docs: DataFrame, text: str = "body") -> DataFrame:
     """Lower-cased all-ASCII-letter word tokens, one row per occurrence."""
-    w = docs.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0)).alias("_w"))
+    w = exprs.explode_rows(docs, [], F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0), "_p", "_w")
     return w.where(F.col("_w").rlike(schemas.REPAIRABLE_TOKEN)).select(F.lower("_w").alias("word"))
 
 
@@ -224,7 +237,7 @@ def infer_corrections(filings: DataFrame, ligatures=schemas.LIGATURES) -> DataFr
     w = F.col("word")
     cands = F.flatten(F.transform(F.sequence(F.lit(0), F.length(w)), lambda i: F.transform(
         ligs, lambda lig: F.concat(w.substr(F.lit(1), i), lig, w.substr(i + 1, F.length(w))))))
-    pairs = unknown.select("word", F.explode(F.array_distinct(cands)).alias("candidate"))
+    pairs = exprs.explode_rows(unknown, ["word"], F.array_distinct(cands), "_p", "candidate").drop("_p")
     known = pairs.join(vocab.select(F.col("word").alias("candidate")), "candidate", "inner")
     one = known.groupBy("word").agg(F.count(F.lit(1)).alias("_n"), F.min("candidate").alias("repaired")).where("_n = 1")
     return one.join(counts, "word", "inner").select(F.col("word").alias("damaged"), "repaired", "n_occurrences")
@@ -234,8 +247,8 @@ def candidate_statement_lines(repaired: DataFrame) -> DataFrame:
     """Every line shaped like a statement row, known label or not: a text
     prefix with no digit, '$' or '(' followed only by amounts, laid out as two
     or four-plus columns."""
-    lines = repaired.select("raw_id", "company_id", "fiscal_year",
-                            F.posexplode(F.split("repaired_text", "\n", -1)).alias("_i", "_line"))
+    lines = exprs.explode_rows(repaired, ["raw_id", "company_id", "fiscal_year"],
+                               F.split("repaired_text", "\n", -1), "_i", "_line")
     t = exprs.strip_ws("_line")
     rows = lines.select("raw_id", "company_id", "fiscal_year", (F.col("_i") + 1).cast("int").alias("line_no"),
                         t.alias("_t"))

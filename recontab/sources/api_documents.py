@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recontab import schemas
+from recontab.functions import exprs
 from recontab.sources.tables import broadcast_if_small
 
 API_SOURCE_TYPE = "sec_api_json"
@@ -30,8 +31,8 @@ def facts_from_map(filings: DataFrame, rules: DataFrame) -> DataFrame:
     ok = (parsed.select("raw_id", "company_id", _is_number(year_v).alias("_num"), year.alias("_year"),
                         facts.alias("_facts"))
           .where(F.col("_num") & (F.col("_year") == F.floor("_year")) & F.col("_facts").isNotNull()))
-    entries = (ok.select("raw_id", "company_id", F.col("_year").cast("int").alias("fiscal_year"),
-                         F.explode("_facts").alias("metric_name", "_x"))
+    entries = (exprs.explode_rows(ok, ["raw_id", "company_id", F.col("_year").cast("int").alias("fiscal_year")],
+                                  "_facts", "_pos", "metric_name", "_x")
                .where(_is_number(F.col("_x")))
                .withColumn("metric_value", F.try_variant_get("_x", "$", "double")))
     units = broadcast_if_small(rules.select("metric_name", F.col("unit").alias("_unit")))
