@@ -269,17 +269,28 @@ def learn_label_aliases(repaired: DataFrame, facts: DataFrame, aliases: DataFram
     lines = candidate_statement_lines(repaired).where(F.col("fiscal_year").isNotNull())
     fy = facts.where(F.col("fiscal_period") == "FY").select("company_id", "fiscal_year", "metric_name",
                                                            F.col("metric_value").alias("_v"))
-    cur = lines.join(fy, (lines["company_id"] == fy["company_id"]) & (lines["fiscal_year"] == fy["fiscal_year"])
-                     & (lines["current_value"] == fy["_v"]), "inner").select(lines["raw_id"], lines["line_no"],
-                                                                             lines["label"], fy["metric_name"])
-    prev = lines.join(fy, (lines["company_id"] == fy["company_id"]) & (lines["fiscal_year"] - 1 == fy["fiscal_year"])
-                      & (lines["prior_value"] == fy["_v"]), "inner").select(lines["raw_id"], lines["line_no"],
-                                                                              lines["label"], fy["metric_name"])
-    votes = cur.unionByName(prev).distinct()
-    per_label = lines.groupBy("label").agg(F.count(F.lit(1)).alias("n_lines"))
-    agree = votes.groupBy("label", "metric_name").agg(F.count(F.lit(1)).alias("n_agreeing"))
+    # Each line probes twice: (its year, current value) and (the year before, prior value).
+    probe = F.array(F.struct(F.col("fiscal_year").alias("y"), F.col("current_value").alias("v")),
+                    F.struct((F.col("fiscal_year") - 1).alias("y"), F.col("prior_value").alias("v")))
+    probes = exprs.explode_rows(lines, ["raw_id", "line_no", "label", "company_id"], probe, "_p", "_q").select(
+        "raw_id", "line_no", "label", "company_id", F.col("_q.y").alias("fiscal_year"), F.col("_q.v").alias("_v"))
+    matched = probes.join(fy, ["company_id", "fiscal_year", "_v"], "left")
+    # One row per line with the metrics it agrees with, then one null-metric
+    # row per line (the line count) and one per agreeing metric, counted per
+    # (label, metric).  Both counts come out of this one chain, so the text is
+    # repaired and split once, and a label's group holds one row per metric.
+    per_line = matched.groupBy("raw_id", "line_no", "label").agg(F.collect_set("metric_name").alias("_m"))
+    marked = exprs.explode_rows(per_line, ["label"], F.concat(F.array(F.lit(None).cast("string")), "_m"),
+                                "_p", "metric_name")
+    counts = marked.groupBy("label", "metric_name").agg(F.count(F.lit(1)).alias("_n"))
+    per_label = counts.groupBy("label").agg(
+        F.max(F.when(F.col("metric_name").isNull(), F.col("_n"))).alias("n_lines"),
+        F.collect_list(F.when(F.col("metric_name").isNotNull(),
+                              F.struct("metric_name", F.col("_n").alias("n_agreeing")))).alias("_a"))
+    agree = exprs.explode_rows(per_label, ["label", "n_lines"], "_a", "_p", "_x").select(
+        "label", "n_lines", "_x.metric_name", "_x.n_agreeing")
     known = aliases.select("label", F.col("metric_name").alias("known_metric"))
-    out = (agree.join(per_label, "label").join(known, "label", "left")
+    out = (agree.join(known, "label", "left")
            .withColumn("share", F.col("n_agreeing") / F.col("n_lines")))
     return out.select("label", "metric_name", "n_lines", "n_agreeing", "share", "known_metric",
                       ((F.col("share") >= min_share) & (F.col("n_agreeing") >= min_lines)).alias("proposed"),

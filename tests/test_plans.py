@@ -50,3 +50,13 @@ def test_scans_are_pruned_and_filtered(spark):
     assert "PushedFilters" in plan
     docs = physical_plan(queries.fact_lineage(spark, scale_dir("sf0.001")))
     assert "body" not in docs.split("filings.parquet")[0].split("ReadSchema")[-1]
+
+
+@pytest.mark.parametrize("name", ["repair_corpus", "correction_audit", "correction_summary", "select_statement_lines",
+                                  "extract_statement_rows", "unpivot_periods", "learn_label_aliases"])
+def test_text_is_tokenised_once(spark, name):
+    """The document text is split into tokens by one operator only: no filter
+    copied below the spread of the documents evaluates the repair again."""
+    plan = physical_plan(getattr(queries, name)(spark, scale_dir("sf0.001")))
+    operators = [line for line in plan.splitlines() if "regexp_extract_all(body" in line]
+    assert len(operators) == 1, f"{name}: {len(operators)} operators tokenise the text"
