@@ -173,6 +173,16 @@ def text_comparison(extracted: DataFrame, facts: DataFrame,
             .select(*TEXT_COLUMNS))
 
 
+def stored_repairs(store: Store, repaired: DataFrame, run_id: int) -> DataFrame:
+    """Write the repaired text with only the tokens that were replaced, and
+    read it back: the correction log and the statement lines both read it,
+    so the text is tokenised and repaired once and later steps do not redo it."""
+    name = f"repaired/run={run_id}"
+    store.write_once(name, repaired.select("raw_id", "company_id", "fiscal_year", "repaired_text",
+                                           F.filter("fixes", lambda x: x["hit"]).alias("fixes")))
+    return store.read(name)
+
+
 def text_to_facts_job(spark: SparkSession, base: str, store: Store, as_of: str = schemas.DEFAULT_AS_OF,
                       tolerance_pct: float = schemas.DEFAULT_TOLERANCE_PCT) -> DataFrame:
     filings = table(spark, base, "filings")
@@ -180,8 +190,8 @@ def text_to_facts_job(spark: SparkSession, base: str, store: Store, as_of: str =
     result = {}
 
     def body(run_id: int) -> None:
-        repaired = text_ops.repaired_corpus(filings, table(spark, base, "ligature_fixes"),
-                                            table(spark, base, "guard_words"))
+        repaired = stored_repairs(store, text_ops.repaired_corpus(
+            filings, table(spark, base, "ligature_fixes"), table(spark, base, "guard_words")), run_id)
         store.write_once(f"corrections/run={run_id}", text_ops.correction_audit(repaired))
         lines = text_ops.select_statement_lines(repaired, text_ops.label_list(aliases))
         wide = hand_over_wide_rows(store, text_ops.extract_statement_rows(lines), run_id)
