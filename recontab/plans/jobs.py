@@ -25,6 +25,7 @@ from recontab.operators import documents as docs_ops
 from recontab.operators import facts as fact_ops
 from recontab.operators import quality, reconcile as rec, reports, text as text_ops
 from recontab.plans.store import Store, new_store_root
+from recontab.sources import csv_files
 from recontab.sources.tables import table
 
 # Spark's JSON default keeps milliseconds only; retrieval times carry microseconds.
@@ -143,17 +144,12 @@ def ingest_and_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return ingest_and_reconcile_job(spark, base, Store(spark, new_store_root(spark, "ingest")))
 
 
-WIDE_ROWS_SCHEMA = ("raw_id BIGINT, company_id BIGINT, fiscal_year INT, line_no INT, label STRING, "
-                    "current_value DOUBLE, prior_value DOUBLE")
-
-
 def hand_over_wide_rows(store: Store, rows: DataFrame, run_id: int) -> DataFrame:
     """Write extracted statement rows as CSV with a header and read them back
     with their declared schema; later steps use what was read."""
     path = store.path(f"wide_rows/run={run_id}")
-    cols = [c.split()[0] for c in WIDE_ROWS_SCHEMA.split(", ")]
-    rows.select(*cols).write.mode("errorifexists").option("header", True).csv(path)
-    return store.spark.read.schema(WIDE_ROWS_SCHEMA).option("header", True).option("enforceSchema", False).csv(path)
+    csv_files.write_extracted_csv(rows, path)
+    return csv_files.scan_wide_csv(store.spark, path)
 
 
 TEXT_COLUMNS = ("company_id", "fiscal_year", "metric_name", "pdf_value", "manual_value", "pct_difference", "status")
@@ -192,7 +188,7 @@ def text_to_facts_job(spark: SparkSession, base: str, store: Store, as_of: str =
     def body(run_id: int) -> None:
         repaired = stored_repairs(store, text_ops.repaired_corpus(
             filings, table(spark, base, "ligature_fixes"), table(spark, base, "guard_words")), run_id)
-        store.write_once(f"corrections/run={run_id}", text_ops.correction_audit(repaired))
+        csv_files.write_corrections_csv(text_ops.correction_audit(repaired), store.path(f"corrections/run={run_id}"))
         lines = text_ops.select_statement_lines(repaired, text_ops.label_list(aliases))
         wide = hand_over_wide_rows(store, text_ops.extract_statement_rows(lines), run_id)
         register_new_documents(store, filings.where(F.col("source_type").endswith("pdf")), run_id)

@@ -12,6 +12,7 @@ from compare import assert_same_rows
 from conftest import scale_dir
 from recontab.plans import jobs, queries
 from recontab.plans.store import Store
+from recontab.sources import csv_files
 from recontab.sources.tables import table
 from recontab.streaming import comparisons, documents, facts as fact_stream
 
@@ -85,7 +86,9 @@ def test_text_job_writes_its_steps(spark, scratch):
     out = jobs.text_to_facts_job(spark, SMALL, store)
     extracted = queries.extracted_facts(spark, SMALL)
     assert out.count() == extracted.select("company_id", "fiscal_year", "metric_name").distinct().count()
-    assert spark.read.parquet(store.path("corrections")).count() == queries.correction_audit(spark, SMALL).count()
+    assert_same_rows(csv_files.scan_corrections_csv(spark, store.path("corrections"))
+                     .select("raw_id", "pos", "original", "corrected", "method").collect(),
+                     queries.correction_audit(spark, SMALL).collect(), "correction log")
     both = out.where("manual_value IS NOT NULL AND pdf_value IS NOT NULL").count()
     assert store.read("comparisons").where("value_source_b = 'pdf_table'").count() == both
     assert set(r[0] for r in out.select("status").distinct().collect()) <= {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from compare import assert_same_rows
 from fixtures import FILINGS_SCHEMA, filing, ts
 from recontab.sources import api_documents, manifests, releases
 
@@ -56,3 +57,16 @@ def test_manifest_positions_and_missing_fields(spark):
     df = spark.createDataFrame([(1, ts(2024, 1, 2), "api", [src, src]), (2, ts(2024, 1, 3), "bulk", [])], schema)
     got = [(r["batch_id"], r["source_pos"], r["method"], r["filing_date"]) for r in manifests.scan_manifest(df).collect()]
     assert sorted(got) == [(1, 1, "api", None), (1, 2, "api", None)]
+
+
+def test_csv_hand_over_files_read_back_equal(spark, scratch):
+    from recontab.sources import csv_files
+    wide = spark.createDataFrame(
+        [(1, 10, 2025, 3, 'Net sales, "restated"', 1234.5, None), (2, 11, None, 1, "Cash", -0.0, 1e-300)],
+        csv_files.WIDE_ROWS_SCHEMA)
+    csv_files.write_extracted_csv(wide, f"{scratch}/wide")
+    assert_same_rows(csv_files.scan_wide_csv(spark, f"{scratch}/wide").collect(), wide.collect(), "wide rows")
+    log = spark.createDataFrame([(1, 1, "benet", "benefit", "curated_dictionary"),
+                                 (1, 2, "Oce", "Office", "curated_dictionary")], csv_files.CORRECTIONS_SCHEMA)
+    csv_files.write_corrections_csv(log, f"{scratch}/log")
+    assert_same_rows(csv_files.scan_corrections_csv(spark, f"{scratch}/log").collect(), log.collect(), "log")
