@@ -133,3 +133,14 @@ def test_identity_groups_follow_chains(spark):
                                      issuer(2, "C", cik="2"), issuer(7, "D"), issuer(6, "E", cik=None)], ISSUER_SCHEMA)
     got = {r["company_id"]: (r["group_id"], r["group_size"]) for r in D.issuer_identity_groups(issuers).collect()}
     assert got == {5: (2, 4), 3: (2, 4), 8: (2, 4), 2: (2, 4), 7: (7, 1), 6: (6, 1)}
+
+
+def test_error_context_is_json(spark):
+    import json
+    from conftest import scale_dir
+    from recontab.plans import queries
+    rows = queries.error_records(spark, scale_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        context = json.loads(r["context_json"])
+        assert context["ingest_seq"] == r["ingest_seq"] and r["error_type"] in context["violations"]

@@ -14,6 +14,8 @@ SQL_FILES = {p.stem: p for d in (Path(queries.__file__).parent / "sql", Path(fac
              for p in d.glob("*.sql")}
 ORACLES = sorted(SQL_FILES)
 MODULES = (queries, jobs, facts, documents, comparisons)
+# Free-text columns: their wording is the query's own, so the statements leave them out.
+FREE_TEXT = {"append_validation_log": ("notes",), "error_records": ("error_message", "context_json")}
 
 
 @pytest.mark.parametrize("name", ORACLES)
@@ -23,8 +25,7 @@ def test_query_matches_oracle(spark, duck, data_dir, name):
     expected = duck.execute(SQL_FILES[name].read_text())
     columns = [d[0] for d in expected.description]
     rows = expected.fetchall()
-    if name == "append_validation_log":
-        df = df.drop("notes")
+    df = df.drop(*FREE_TEXT.get(name, ()))
     assert [c for c in df.columns] == columns, f"{name}: columns {df.columns} vs {columns}"
     assert_same_rows(df.collect(), rows, name)
     assert len(rows) > 0, f"{name}: empty result cannot show agreement"
