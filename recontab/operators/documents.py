@@ -58,8 +58,12 @@ def issuer_identity_groups(issuers: DataFrame, checkpoint_every: int = 1, max_it
     Each registration is joined to its ticker group and its CIK group (a
     bipartite graph with at most two edges per row, so no pairs are formed).
     Labels propagate as minimum company_id: group label = min over members,
-    member label = min over its groups, until nothing changes.  Lineage is cut
-    with a reliable checkpoint every ``checkpoint_every`` rounds.
+    member label = min over its groups.  Each round then jumps pointers: a
+    member takes the label of its label when that is smaller.  A label is
+    always a member of the same component, so the result is unchanged, but a
+    chain of n links settles in about log n rounds instead of n.  Rounds run
+    until nothing changes; lineage is cut with a reliable checkpoint every
+    ``checkpoint_every`` rounds.
     """
     nodes = issuers.select("company_id", exprs.norm_ticker("ticker").alias("_t"), "cik")
     edges = (nodes.select("company_id", F.concat(F.lit("t:"), F.col("_t")).alias("group"))
@@ -73,9 +77,14 @@ def issuer_identity_groups(issuers: DataFrame, checkpoint_every: int = 1, max_it
                        .agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "group").groupBy("company_id")
                     .agg(F.min("glabel").alias("proposed")))
-        new = (labels.join(proposed, "company_id", "left")
-               .select("company_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                       (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed")))
+        stepped = (labels.join(proposed, "company_id", "left")
+                   .select("company_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
+                           (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed")))
+        label_of_label = stepped.select(F.col("company_id").alias("label"), F.col("label").alias("_jump"))
+        new = (stepped.join(label_of_label, "label", "left")
+               .select("company_id", F.least("label", F.coalesce("_jump", "label")).alias("label"),
+                       (F.col("_changed") | (F.coalesce(F.col("_jump"), F.col("label")) < F.col("label")))
+                       .alias("_changed")))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new
         changed = new.where("_changed").limit(1).count()
         labels = new.select("company_id", "label")

@@ -144,3 +144,19 @@ def test_error_context_is_json(spark):
     for r in rows:
         context = json.loads(r["context_json"])
         assert context["ingest_seq"] == r["ingest_seq"] and r["error_type"] in context["violations"]
+
+
+def test_identity_groups_settle_a_long_chain(spark):
+    # Made-up registrations: 60 issuers in one chain, linked alternately by ticker and by CIK,
+    # with the smallest company_id at the far end, plus one issuer on its own.
+    n = 60
+    rows = []
+    for k in range(1, n + 1):
+        ticker = f"T{k if k % 2 else k - 1}"
+        cik = f"C{k if k % 2 == 0 else k - 1}" if k > 1 else None
+        rows.append(issuer(1000 - k, ticker, cik=cik))
+    rows.append(issuer(5000, "ALONE"))
+    got = {r["company_id"]: (r["group_id"], r["group_size"])
+           for r in D.issuer_identity_groups(spark.createDataFrame(rows, ISSUER_SCHEMA)).collect()}
+    assert got.pop(5000) == (5000, 1)
+    assert set(got.values()) == {(1000 - n, n)} and len(got) == n
