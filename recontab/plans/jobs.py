@@ -241,13 +241,22 @@ def text_to_facts(spark: SparkSession, base: str) -> DataFrame:
 FLAG_COLUMNS = ("check", "company_id", "fiscal_year", "fiscal_period", "metric_name", "extraction_method")
 
 
+def stored_load(spark: SparkSession, base: str, store: Store) -> DataFrame:
+    """The first-write-wins load of the incoming facts, written once to the
+    run's store and read back.  Every check reads the stored facts, so the
+    incoming batches are scanned and validated once however many checks run."""
+    batches, issuers, filings = (table(spark, base, n) for n in ("fact_batches", "issuers", "filings"))
+    store.write_once("loaded_facts", fact_ops.load_facts(batches, issuers, filings))
+    return store.read("loaded_facts")
+
+
 def quality_review_job(spark: SparkSession, base: str, store: Store, as_of: str = schemas.DEFAULT_AS_OF,
                        facts: DataFrame | None = None) -> DataFrame:
     """All flags for one as-of time, written with per-check totals."""
     issuers, filings = table(spark, base, "issuers"), table(spark, base, "filings")
     rules = table(spark, base, "metric_rules")
     if facts is None:
-        facts = fact_ops.load_facts(table(spark, base, "fact_batches"), issuers, filings)
+        facts = stored_load(spark, base, store)
     preferred = rec.preferred_facts(facts)
     part_whole = {}
     for r in quality.collect_bounded(rules.where(F.col("check_name").isNotNull())
@@ -303,7 +312,7 @@ def export_snapshots_job(spark: SparkSession, base: str, store: Store, facts: Da
                          log: DataFrame | None = None) -> DataFrame:
     issuers, filings = table(spark, base, "issuers"), table(spark, base, "filings")
     if facts is None:
-        facts = fact_ops.load_facts(table(spark, base, "fact_batches"), issuers, filings)
+        facts = stored_load(spark, base, store)
     if log is None:
         log = table(spark, base, "comparison_log")
     snap = snapshots(issuers, rec.preferred_facts(facts), log, filings)
