@@ -11,7 +11,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new Parquet table in the shared folder and read it
     back.  This cuts the lineage: a lost executor costs only its own tasks."""
     path = new_store_root(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
