@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recontab.llm.bitmaps import bitmap, may_have
 from recontab.llm.storage import stored, table
 from recontab.llm.words import ALPHANUMERIC, runs, text_words
 
@@ -25,8 +26,6 @@ WINDOW = 10
 GRAM = 5
 SPAN = WINDOW - GRAM + 1  # hashes from which one is kept: shares of WINDOW words are never missed
 MARGIN = WINDOW - GRAM  # words carried on either side of a match
-BITMAP_BITS = 26
-_BUCKET = 1 << 15  # bits in one value of Spark's bitmap functions
 
 _MARK = pa.struct([("hash", pa.int64()), ("at", pa.int64()), ("length", pa.int32()), ("around", pa.binary())])
 _MARKED = "row long, id long, n_words long, marks array<struct<hash:long,at:long,length:int,around:binary>>"
@@ -43,12 +42,12 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(hashes == most)
 
 
-def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, bitmap: np.ndarray | None = None) -> DataFrame:
+def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, known: np.ndarray | None = None) -> DataFrame:
     """(row, id, n_words, marks) of texts (id, text): the kept fingerprints.
 
     ``short_lengths`` None marks benchmark items, of which short ones get one
     mark for all their words.  Otherwise every run of each such length is a
-    mark too.  With a ``bitmap`` only marks whose bit is set are returned."""
+    mark too.  With a bitmap ``known`` only marks whose bit is set are returned."""
 
     def mark(batches):
         row = TaskContext.get().partitionId() << 40
@@ -69,9 +68,8 @@ def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, bitmap:
                         at = winnow(np.where(inside, hashes, np.uint64(2**64 - 1)))
                         at = at[inside[at]]
                         at = at[counts[text_of[at]] >= WINDOW]
-                    if bitmap is not None:
-                        bit = (hashes[at] >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                        at = at[bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1]
+                    if known is not None:
+                        at = at[may_have(known, hashes[at])]
                     found.append((at, hashes[at].view(np.int64), np.full(len(at), n if whole else 0)))
                 at, hashes, lengths = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(at, kind="stable")
@@ -120,18 +118,6 @@ def _extend(batches):
                               ["row", "item", "begin", "end"]).filter(pa.array(kept))
 
 
-def _bitmap(marks: DataFrame) -> np.ndarray:
-    """2^BITMAP_BITS bits (8 MB), set for the leading bits of each hash."""
-    bit = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
-    rows = (marks.groupBy(F.floor(bit / _BUCKET).alias("bucket"))
-            .agg(F.bitmap_construct_agg(bit % _BUCKET).alias("bits")).collect())
-    out = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
-    for r in rows:
-        start = r["bucket"] * _BUCKET // 8
-        out[start:start + _BUCKET // 8] = np.frombuffer(r["bits"], np.uint8)
-    return out
-
-
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents, passages) of documents (id, text) and benchmark (id, text).
 
@@ -143,7 +129,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     item_marks = items.select(F.col("id").alias("item"), F.explode("marks").alias("m")).select("item", "m.*").distinct()
     lengths = [r["n_words"] for r in items.where(F.col("n_words").between(1, WINDOW - 1)).select("n_words")
                .distinct().collect()]
-    marked = stored(mark_texts(documents, sorted(lengths), _bitmap(item_marks)), "document-marks")
+    marked = stored(mark_texts(documents, sorted(lengths), bitmap(item_marks, F.col("hash"))), "document-marks")
     doc_marks = marked.select("row", F.explode("marks").alias("m")).select(
         "row", "m.hash", "m.at", "m.length", F.col("m.around").alias("a"))
     pairs = doc_marks.join(item_marks.select("hash", "item", "length", F.col("around").alias("b")).distinct(),
