@@ -16,7 +16,8 @@ A added to it, and c shared differences, the similarity is 0.8 or more only if
 
 and the first bracket is positive.  So t must share more than half of its
 differences, one of which is among its first few.  A join on these finds the
-remaining pairs, without listing all pairs of a bucket.
+remaining pairs, without listing all pairs of a bucket.  Small bitmaps of the
+differences bound c from above and leave out pairs that share a few by chance.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from recontab.llm.words import SPACED, mix, runs, text_words
 SHINGLE = 4
 BANDS, ROWS = 32, 6  # a pair at 0.8 shares no bucket with a probability of 6 in 100,000
 UNIVERSE_BITS = 20
+WORDS = 4  # 64-bit words in a bitmap of differences
 
 _random = np.random.default_rng(7)
 _SCATTER = _random.permutation(1 << UNIVERSE_BITS).astype(np.int32)
@@ -114,7 +116,7 @@ def _compare(batches):
     """Rows (u, v, crowd, sets of u and v) -> whether u and v are linked and, in
     crowded buckets, how v differs from u."""
     for batch in batches:
-        linked, excess, probes, index = [], [], [], []
+        linked, excess, bits, probes, index = [], [], [], [], []
         for crowd, a, b in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
             a, b = (np.frombuffer(x.as_buffer(), np.int64) for x in (a, b))
             both = np.concatenate([a, b])
@@ -127,22 +129,26 @@ def _compare(batches):
             excess.append(weight - len(a))
             if crowd:
                 own = np.concatenate([np.setdiff1d(b, a, True), np.setdiff1d(a, b, True)])
+                seen = np.zeros(64 * WORDS, bool)
+                seen[own % (64 * WORDS)] = True
+                bits.append(np.packbits(seen).view(np.int64).tolist())
                 room = 9 * (len(own) - np.arange(len(own))) - weight
                 index.append([{"shingle": s, "room": r} for s, r in zip(own[room > 0].tolist(), room[room > 0].tolist())])
                 probes.append([] if link else own.tolist())
             else:
+                bits.append(None)
                 index.append([])
                 probes.append([])
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(linked, pa.bool_()),
-                               pa.array(excess, pa.int32()), pa.array(probes, pa.list_(pa.int64())),
-                               pa.array(index, pa.list_(_ENTRY))], ["u", "v", "linked", "excess", "probes", "index"])
+                               pa.array(excess, pa.int32()), pa.array(bits, pa.list_(pa.int64())), pa.array(probes, pa.list_(pa.int64())),
+                               pa.array(index, pa.list_(_ENTRY))], ["u", "v", "linked", "excess", "bits", "probes", "index"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     of_v = sets.select(F.col("node").alias("v"), F.col("shingles").alias("b"))
     of_u = sets.select(F.col("node").alias("u"), F.col("shingles").alias("a"))
     return (pairs.join(of_v, "v").join(of_u, "u").select("u", "v", "crowd", "a", "b").mapInArrow(
-        _compare, "u long, v long, linked boolean, excess int, probes array<long>, "
+        _compare, "u long, v long, linked boolean, excess int, bits array<long>, probes array<long>, "
                   "index array<struct<shingle:long,room:int>>"))
 
 
@@ -159,9 +165,14 @@ def links(classes: DataFrame, documents: DataFrame) -> DataFrame:
              .agg(F.max(F.col("n") > 2).alias("crowd")))
     sets = stored(_sets_of(documents, classes.join(degrees, "node", "left_semi")), "shingle-sets")
     tested = stored(_compared(pairs, sets), "tested-pairs")
-    index = tested.select("u", F.col("v").alias("t"), F.explode("index").alias("i")).select("u", "t", "i.*")
-    probes = tested.where("not linked").select("u", "v", "excess", F.explode("probes").alias("shingle"))
-    more = (probes.join(index, ["u", "shingle"]).where("excess <= room and v <> t")
+    index = (tested.select("u", F.col("v").alias("t"), F.col("bits").alias("t_bits"),
+                          F.col("index")[0]["room"].alias("most"), F.explode("index").alias("i"))
+             .select("u", "t", "t_bits", "most", "i.shingle", "i.room"))
+    probes = tested.where("not linked").select("u", "v", "excess", "bits", F.explode("probes").alias("shingle"))
+    # The first difference's room is 9 |D_t| - (5 R_t + 4 A_t), and c is at most |D_t| less the bits that v lacks.
+    lacking = sum(F.bit_count(F.col("t_bits")[k].bitwiseAND(F.bitwise_not(F.col("bits")[k]))) for k in range(WORDS))
+    more = (probes.join(index, ["u", "shingle"])
+            .where((F.col("excess") <= F.col("room")) & (F.col("excess") <= F.col("most") - 9 * lacking) & F.expr("v <> t"))
             .select(F.least("v", "t").alias("u"), F.greatest("v", "t").alias("v"), F.lit(False).alias("crowd")).distinct())
     return tested.where("linked").select("u", "v").unionByName(_compared(more, sets).where("linked").select("u", "v"))
 
