@@ -12,6 +12,7 @@ a revisit that refers to that page.
 from __future__ import annotations
 
 import gzip
+import io
 import re
 
 import pyarrow as pa
@@ -138,7 +139,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
 def _parse(content: bytes, segments: bool):
     """The records of one archive that are segments, or those that are whole."""
-    data, at = memoryview(gzip.decompress(content)), 0
+    data, at = memoryview(gzip.GzipFile(fileobj=io.BytesIO(content)).read()), 0
     while at < len(data):
         size = 1024
         while (end := bytes(data[at:at + size]).find(b"\r\n\r\n")) < 0 and at + size < len(data):
