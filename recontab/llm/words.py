@@ -50,13 +50,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """The words of texts ``first_text`` and on: text k has words bounds[k] to bounds[k + 1]."""
+    """The words of texts ``first_text`` and on: text k has bytes edges[k] to
+    edges[k + 1] of ``data`` and words bounds[k] to bounds[k + 1], which begin at
+    ``starts`` and end with ``stops``."""
     first_text: int
+    data: np.ndarray
+    edges: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
 
 
-def _hash_words(data: np.ndarray, edges: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_words(data: np.ndarray, edges: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
     global _steps, _backs
     if len(data) > len(_steps):
         _steps, _backs = _powers(_STEP, len(data)), _powers(_BACK, len(data))
@@ -71,7 +77,7 @@ def _hash_words(data: np.ndarray, edges: np.ndarray, inside: np.ndarray) -> tupl
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.cumsum(_LETTERS[data] * _steps[:len(data)])
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    return mix((sums[stops] - before) * _backs[starts]), np.searchsorted(starts, edges)
+    return np.searchsorted(starts, edges), mix((sums[stops] - before) * _backs[starts]), starts, stops
 
 
 def text_words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
@@ -83,11 +89,9 @@ def text_words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(edges, edges[first] + CHUNK_BYTES, "right")) - 1)
         part = edges[first:last + 1] - edges[first]
-        if part[-1]:
-            hashes, bounds = _hash_words(data[edges[first]:edges[last]], part, inside)
-        else:
-            hashes, bounds = np.zeros(0, np.uint64), np.zeros(len(part), np.int64)
-        yield Words(first, bounds, hashes)
+        held = data[edges[first]:edges[last]]
+        empty = np.zeros(len(part), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        yield Words(first, held, part, *(_hash_words(held, part, inside) if len(held) else empty))
         first = last
 
 
