@@ -52,7 +52,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of texts ``first_text`` and on: text k has bytes edges[k] to
     edges[k + 1] of ``data`` and words bounds[k] to bounds[k + 1], which begin at
-    ``starts`` and end with ``stops``."""
+    ``starts`` and end with ``stops``.  ``sums`` are running sums for their hashes."""
     first_text: int
     data: np.ndarray
     edges: np.ndarray
@@ -60,6 +60,17 @@ class Words:
     hashes: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """(which words have more than ``size`` bytes, hashes of their first ``size`` bytes)."""
+        long = np.flatnonzero(self.stops - self.starts >= size)
+        return long, _between(self.sums, self.starts[long], self.starts[long] + size - 1)
+
+
+def _between(sums: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    return mix((sums[stops] - before) * _backs[starts])
 
 
 def _hash_words(data: np.ndarray, edges: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -76,25 +87,30 @@ def _hash_words(data: np.ndarray, edges: np.ndarray, inside: np.ndarray) -> tupl
     ends[edges[1:][edges[:-1] < edges[1:]] - 1] = word[edges[1:][edges[:-1] < edges[1:]] - 1]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.cumsum(_LETTERS[data] * _steps[:len(data)])
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    return np.searchsorted(starts, edges), mix((sums[stops] - before) * _backs[starts]), starts, stops
+    return np.searchsorted(starts, edges), _between(sums, starts, stops), starts, stops, sums
 
 
-def text_words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
-    """All words of ``texts`` in chunks of whole texts.  Null texts have none."""
+def text_bytes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first, data, edges) of chunks of whole texts: text first + k has bytes
+    edges[k] to edges[k + 1] of ``data``.  Null texts have none."""
     texts = texts.cast(pa.large_string()).fill_null("")
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(edges, edges[first] + CHUNK_BYTES, "right")) - 1)
-        part = edges[first:last + 1] - edges[first]
-        held = data[edges[first]:edges[last]]
-        empty = np.zeros(len(part), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        yield Words(first, held, part, *(_hash_words(held, part, inside) if len(held) else empty))
+        yield first, data[edges[first]:edges[last]], edges[first:last + 1] - edges[first]
         first = last
 
 
+def text_words(texts: pa.Array, inside: np.ndarray) -> Iterator[Words]:
+    """All words of ``texts`` in chunks of whole texts."""
+    for first, data, edges in text_bytes(texts):
+        none, no_hash = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        empty = np.zeros(len(edges), np.int64), no_hash, none, none, no_hash
+        yield Words(first, data, edges, *(_hash_words(data, edges, inside) if len(data) else empty))
+
+
 def runs(hashes: np.ndarray, n: int) -> np.ndarray:
     """One hash for each run of ``n`` words (none if there are fewer)."""
     count = max(0, len(hashes) - n + 1)
