@@ -1,8 +1,11 @@
-"""Bounded samples of labelled documents, and figures shared by classifiers."""
+"""What the classifiers of documents share."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,17 @@ def sample_labelled(documents: DataFrame, labels: DataFrame, label: str, usable:
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "y")
 
 
+def keep_texts(documents: DataFrame, choose: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``documents`` that ``choose`` says to keep from their ``text``."""
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(choose(batch.column(text)), pa.bool_()))
+
+    text = documents.columns.index("text")
+    return documents.mapInArrow(run, documents.schema)
+
+
 def calibrate(evidence: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """(slope, shift) of the logistic curve that best turns evidence into labels."""
     x = np.stack([evidence, np.ones(len(y))], 1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recontab.llm.labelled import calibrate, fold, sample_labelled
+from recontab.llm.labelled import calibrate, fold, keep_texts, sample_labelled
 from recontab.llm.storage import table
 from recontab.llm.words import SPACED, text_words
 
@@ -186,19 +186,27 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None)
                 for r in rows], np.array([r["y"] for r in rows]))
 
 
+def score_texts(texts: pa.Array, field: Field | None) -> np.ndarray:
+    scores = [field.score(lines) for lines in describe_lines(texts)] if field else []
+    return np.concatenate(scores) if scores else np.full(len(texts), 0.5)
+
+
 def score(documents: DataFrame, field: Field | None) -> DataFrame:
     """(doc_id, score) of documents (doc_id, text).  Null and empty texts have one
     empty line.  Without a trained field every score is 0.5."""
 
     def run(batches):
         for batch in batches:
-            scores = [field.score(lines) for lines in describe_lines(batch.column(1))] if field else []
-            yield pa.record_batch([batch.column(0), pa.array(
-                np.concatenate(scores) if scores else np.full(batch.num_rows, 0.5), pa.float64())], ["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(score_texts(batch.column(1), field))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def good_documents(documents: DataFrame, field: Field | None) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` scores 0.5 or more, with all columns."""
+    return keep_texts(documents, lambda texts: score_texts(texts, field) >= 0.5)
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality, learned without the third of the ids that is held out."""
     documents = table(spark, base, "documents", "doc_id", "text")

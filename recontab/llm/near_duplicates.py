@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by circulant MinHash.
 
-A document's set holds its distinct four-word shingles.  One permutation
+A document's set holds its distinct word shingles.  One permutation
 scatters the shingles over a fixed universe.  A second one, shifted by one place
 for each coordinate, gives the whole signature.  Documents that agree on a band
 of coordinates share a bucket.
@@ -26,7 +26,6 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ from recontab.llm.components import components
 from recontab.llm.storage import stored, table
 from recontab.llm.words import SPACED, mix, runs, text_words
 
-SHINGLE = 4
+SHINGLE = 5  # words
 BANDS, ROWS = 32, 6  # a pair at 0.8 shares no bucket with a probability of 6 in 100,000
 UNIVERSE_BITS = 20
 WORDS = 4  # 64-bit words in a bitmap of differences
@@ -48,14 +47,14 @@ _ORDER = np.concatenate([_ORDER, _ORDER[:BANDS * ROWS]])  # so that a shift is a
 _ENTRY = pa.struct([("shingle", pa.int64()), ("room", pa.int32())])
 
 
-def shingle_sets(texts: pa.Array):
+def shingle_sets(texts: pa.Array, size: int = SHINGLE):
     """The sorted distinct shingle hashes of each text, in order.  Shorter texts
     have their whole word sequence as one shingle, wordless ones none."""
     for words in text_words(texts, SPACED):
-        shingles = runs(words.hashes, SHINGLE)
+        shingles = runs(words.hashes, size)
         for begin, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
             n = end - begin
-            yield np.unique(shingles[begin:end - SHINGLE + 1]) if n >= SHINGLE else runs(words.hashes[begin:end], n)[:n]
+            yield np.unique(shingles[begin:end - size + 1]) if n >= size else runs(words.hashes[begin:end], n)[:n]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -69,23 +68,21 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return bands.T
 
 
-def sign(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, n_shingles, set_id, bands) of documents (doc_id, text)."""
+def sign(documents: DataFrame, size: int) -> DataFrame:
+    """(row, doc_id, n_shingles, set_id, bands) of documents (row, doc_id, text)."""
 
     def run(batches):
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first in range(0, batch.num_rows, 250):
                 part = batch.slice(first, 250)
-                sets = list(shingle_sets(part.column(1)))
+                sets = list(shingle_sets(part.column(2), size))
                 full = [s for s in sets if len(s)]
                 bands = iter(signatures(full).view(np.int64).tolist() if full else [])
                 yield pa.record_batch([
-                    pa.array(range(row, row + len(sets)), pa.int64()), part.column(0).cast(pa.int64()),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.binary()),
+                    part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([_set_id(s) for s in sets], pa.binary()),
                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64()))],
                     ["row", "doc_id", "n_shingles", "set_id", "bands"])
-                row += len(sets)
 
     return documents.mapInArrow(run, "row long, doc_id long, n_shingles long, set_id binary, bands array<long>")
 
@@ -94,7 +91,7 @@ def _set_id(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(node, shingles) for the classes ``wanted`` (node, set_id).  The texts are
     read again, and a bitmap leaves out most others before the exact join."""
     known = bitmap(wanted, F.xxhash64("doc_id"))
@@ -103,7 +100,7 @@ def _sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             held = batch.filter(pa.array(may_have(known, batch.column(2).to_numpy().view(np.uint64))))
             for first in range(0, held.num_rows, 250):
-                sets = [s for s in shingle_sets(held.column(1).slice(first, 250)) if len(s)]
+                sets = [s for s in shingle_sets(held.column(1).slice(first, 250), size) if len(s)]
                 yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.binary()),
                                        pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
 
@@ -152,7 +149,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                   "index array<struct<shingle:long,room:int>>"))
 
 
-def links(classes: DataFrame, documents: DataFrame) -> DataFrame:
+def links(classes: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """(u, v) links that connect every two linked classes which share a bucket.
     ``classes`` has node, doc_id, set_id and bands."""
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
@@ -163,7 +160,7 @@ def links(classes: DataFrame, documents: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("degree", "node")).getField("node").alias("u")))
     pairs = (members.join(hubs, "bucket").where("node <> u").groupBy("u", F.col("node").alias("v"))
              .agg(F.max(F.col("n") > 2).alias("crowd")))
-    sets = stored(_sets_of(documents, classes.join(degrees, "node", "left_semi")), "shingle-sets")
+    sets = stored(_sets_of(documents, classes.join(degrees, "node", "left_semi"), size), "shingle-sets")
     tested = stored(_compared(pairs, sets), "tested-pairs")
     index = (tested.select("u", F.col("v").alias("t"), F.col("bits").alias("t_bits"),
                           F.col("index")[0]["room"].alias("most"), F.explode("index").alias("i"))
@@ -177,20 +174,23 @@ def links(classes: DataFrame, documents: DataFrame) -> DataFrame:
     return tested.where("linked").select("u", "v").unionByName(_compared(more, sets).where("linked").select("u", "v"))
 
 
-def group_documents(documents: DataFrame) -> DataFrame:
-    """(row, doc_id, n_shingles, component_id, first) of documents (doc_id, text).
+def group_documents(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
+    """(row, doc_id, n_shingles, component_id, first) of documents (doc_id, text),
+    compared by shingles of ``size`` words.
 
+    A column ``row`` with a unique number for each row is used if there is one.
     component_id is the smallest doc_id that links lead to.  ``first`` is true for
     exactly one row of each group, one with that id.  Texts that are null or have
     no words are linked with nothing, and neither are their repeats.  Rows with a
     null doc_id take part; only a group of nothing else has a null component_id."""
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
-    signed = stored(sign(documents), "signatures")
+    row = F.col("row") if "row" in documents.columns else F.monotonically_increasing_id().alias("row")
+    documents = documents.select(row, F.col("doc_id").cast("long"), "text")
+    signed = stored(sign(documents, size), "signatures")
     classes = stored(signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"),
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"),
         F.first("bands").alias("bands")), "classes")
-    group = components(links(classes, documents)).select(F.col("u").alias("node"), F.col("v").alias("group"))
+    group = components(links(classes, documents, size)).select(F.col("u").alias("node"), F.col("v").alias("group"))
     grouped = classes.join(group, "node", "left").withColumn("group", F.coalesce("group", "node"))
     groups = grouped.groupBy("group").agg(F.min("least").alias("least"), F.sum("n").alias("n")).where("n > 1")
     found = grouped.select("set_id", "group").join(groups, "group").select("set_id", "least")
@@ -201,6 +201,6 @@ def group_documents(documents: DataFrame) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
-    """The group of every document, and whether it is the one to keep."""
-    return group_documents(table(spark, base, "documents", "doc_id", "text")).select(
+    """The group of every document by four-word shingles, and whether it is the one to keep."""
+    return group_documents(table(spark, base, "documents", "doc_id", "text"), size=4).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recontab.plans.store import new_store_root
 
@@ -15,6 +16,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored with a unique number ``row`` for each row.  A column of
+    that name is replaced."""
+    return stored(df.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def table(spark: SparkSession, base: str, name: str, *columns: str) -> DataFrame:
     """The named columns of the Parquet table ``<base>/<name>.parquet``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet").select(*columns)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recontab.llm.labelled import fold, sample_labelled
+from recontab.llm.labelled import fold, keep_texts, sample_labelled
 from recontab.llm.storage import stored, table
 from recontab.llm.words import ALPHANUMERIC, text_bytes, text_words
 
@@ -258,6 +258,12 @@ def score(documents: DataFrame, model: np.ndarray, scorer: Scorer) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def harmless_documents(documents: DataFrame, model: np.ndarray, scorer: Scorer) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` scores 0.5 or less, with all columns."""
+    readable = model.tolist()
+    return keep_texts(documents, lambda texts: scorer.score(_restored(texts, Restorer(readable))) <= 0.5)
+
+
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Every document's toxicity, learned without the fifth of the ids that is held out."""
     documents = table(spark, base, "documents", "doc_id", "text")
