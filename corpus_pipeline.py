@@ -36,17 +36,17 @@ def harmless(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     rows = numbered(docs)
-    repeats = near_duplicates.group_documents(rows).where("not first").select("row")
-    return rows.join(repeats, "row", "left_anti").select(docs.columns)
+    groups = near_duplicates.group_documents(rows.select("row", "document.doc_id", "document.text"))
+    return rows.join(groups.where("not first"), "row", "left_anti").select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     rows = numbered(docs)
     texts, passages = contamination.find_passages(
-        rows.select(F.col("row").alias("id"), "text"), table(spark, base, "benchmark", "item_id", "text"))
+        rows.select(F.col("row").alias("id"), "document.text"), table(spark, base, "benchmark", "item_id", "text"))
     found = texts.join(passages, "row", "left_semi").select(F.col("id").alias("row"))
-    return rows.join(found, "row", "left_anti").select(docs.columns)
+    return rows.join(found, "row", "left_anti").select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

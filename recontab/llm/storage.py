@@ -17,9 +17,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(df: DataFrame) -> DataFrame:
-    """``df``, stored with a unique number ``row`` for each row.  A column of
-    that name is replaced."""
-    return stored(df.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+    """(row, document) with a unique number and all columns for each row of
+    ``df``, stored so that the numbers stay when a task runs again."""
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-rows")
 
 
 def table(spark: SparkSession, base: str, name: str, *columns: str) -> DataFrame:

@@ -157,7 +157,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document of the files: file, doc_id, at (ids before it in
     the file) and ids as little-endian unsigned 32-bit integers."""
-    by_rank = np.frombuffer(spark.read.format("binaryFile").load(f"{folder}/{RANKS}").first()["content"], "<u4")
+    ranks = spark.read.format("binaryFile").load(f"{folder}/{RANKS}").first()  # an empty file is no row
+    by_rank = np.frombuffer(ranks["content"] if ranks else b"", "<u4")
 
     def read(batches):
         for batch in batches:
