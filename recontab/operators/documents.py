@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def register_companies(issuers: DataFrame) -> DataFrame:
                     "_w.sector", "_w.added_at"))
 
 
-def issuer_identity_groups(issuers: DataFrame, checkpoint_every: int = 1, max_iterations: int = 10_000) -> DataFrame:
+def issuer_identity_groups(issuers: DataFrame, checkpoint_every: int = 1) -> DataFrame:
     """Connected components of issuers linked by a shared ticker (trimmed,
     upper-cased) or a shared non-null CIK.
 
@@ -72,7 +74,7 @@ def issuer_identity_groups(issuers: DataFrame, checkpoint_every: int = 1, max_it
              .where(F.col("group").isNotNull()))
     edges = edges.checkpoint()
     labels = nodes.select("company_id", F.col("company_id").alias("label")).checkpoint()
-    for i in range(max_iterations):
+    for i in itertools.count():
         group_label = (edges.join(labels, "company_id").groupBy("group")
                        .agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, "group").groupBy("company_id")

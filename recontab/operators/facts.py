@@ -166,20 +166,19 @@ def load_counts(batches: DataFrame, issuers: DataFrame, filings: DataFrame) -> D
 
 def check_unique(issuers: DataFrame, filings: DataFrame, batches: DataFrame) -> DataFrame:
     """Natural keys held by more than one row."""
-    def clashes(df: DataFrame, kind: str, key: F.Column) -> DataFrame:
-        return (df.select(key.alias("key_value")).groupBy("key_value")
-                .agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                .select(F.lit(kind).alias("kind"), "key_value", "n"))
+    def clashes(df: DataFrame, kind: str, *key: str) -> DataFrame:
+        return (df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                .select(F.lit(kind).alias("kind"), exprs.key_text(*key).alias("key_value"), "n"))
 
-    tickers = clashes(issuers, "ticker", exprs.norm_ticker("ticker"))
-    ciks = clashes(issuers.where(F.col("cik").isNotNull()), "cik", F.col("cik"))
+    tickers = clashes(issuers.select(exprs.norm_ticker("ticker").alias("ticker")), "ticker", "ticker")
+    ciks = clashes(issuers.where(F.col("cik").isNotNull()), "cik", "cik")
     docs = (filings.where(F.col("body").isNotNull())
             .select("company_id", "source_url", exprs.content_hash("body").alias("content_hash")))
-    documents = clashes(docs, "document", exprs.key_text(*schemas.DOCUMENT_KEY))
+    documents = clashes(docs, "document", *schemas.DOCUMENT_KEY)
     complete = batches
     for c in schemas.FACT_KEY:
         complete = complete.where(F.col(c).isNotNull())
-    facts = clashes(complete, "fact", exprs.key_text(*schemas.FACT_KEY))
+    facts = clashes(complete, "fact", *schemas.FACT_KEY)
     return tickers.unionByName(ciks).unionByName(documents).unionByName(facts)
 
 

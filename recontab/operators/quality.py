@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.functions import exprs
-from recontab.sources.tables import broadcast_if_small, collect_bounded
+from recontab.sources.tables import broadcast_if_small, setting_rows
 
 
 def last_retrieval(issuers: DataFrame, filings: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def check_yoy_swing(facts: DataFrame, metric: str = "NetSales", method: str = "m
 
 
 def expected_metrics(rules: DataFrame) -> list[str]:
-    rows = collect_bounded(rules.where(F.col("expected")).select("metric_name"))
+    rows = setting_rows(rules.where(F.col("expected")).select("metric_name"))
     return sorted(r["metric_name"] for r in rows)
 
 

@@ -121,13 +121,10 @@ def propagate_status(facts: DataFrame, tolerance_pct: float = schemas.DEFAULT_TO
     return with_first_pair_status(facts, tolerance_pct).select(*schemas.FACT_KEY, "validation_status")
 
 
-def latest_comparisons(log: DataFrame) -> DataFrame:
-    """Per metric key, the newest logged comparison (checked_at, then id)."""
-    newest = F.max(F.struct("checked_at", "validation_id", "status")).alias("_latest")
-    return log.groupBy(*schemas.METRIC_KEY).agg(newest).select(
-        *schemas.METRIC_KEY,
-        F.col("_latest.checked_at").alias("checked_at"),
-        F.col("_latest.status").alias("status"))
+def latest_comparisons(log: DataFrame, order: tuple[str, ...] = ("checked_at", "validation_id")) -> DataFrame:
+    """Per metric key, ``order`` and status of the newest logged comparison by ``order``."""
+    newest = F.max(F.struct(*order, "status")).alias("_latest")
+    return log.groupBy(*schemas.METRIC_KEY).agg(newest).select(*schemas.METRIC_KEY, "_latest.*")
 
 
 def propagate_status_binary(facts: DataFrame, log: DataFrame) -> DataFrame:

@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 METRIC_KEY_PARTS = ("fiscal_year", "fiscal_period", "metric_name")
 
 
-def approx_distinct_metric_keys(batches: DataFrame, rsd: float = 0.01, exact_below: int = 1_000) -> DataFrame:
+def approx_distinct_metric_keys(batches: DataFrame, log2_size: int = 14) -> DataFrame:
     """Distinct (year, period, metric) per issuer, null parts counted as
-    values.  A HyperLogLog++ sketch (relative standard deviation ``rsd``)
-    estimates every issuer; issuers whose estimate is under ``exact_below``
-    are counted exactly, which costs little because they are small."""
-    key = F.struct(*METRIC_KEY_PARTS)
-    rows = batches.select("company_id", key.alias("_k"))
-    est = rows.groupBy("company_id").agg(F.approx_count_distinct("_k", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(F.col("company_id").alias("_c"))
-    exact = (rows.join(small, rows["company_id"].eqNullSafe(small["_c"]), "left_semi")
-             .distinct().groupBy("company_id").agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, est["company_id"].eqNullSafe(exact["company_id"]), "left")
-    return joined.select(est["company_id"], F.coalesce("_exact", "_est").cast("bigint").alias("n_keys_est"))
+    values, from one theta sketch per issuer.  It is exact up to 2^log2_size
+    keys and has a relative standard error of about 2^(-log2_size / 2) beyond."""
+    key = F.to_json(F.struct(*METRIC_KEY_PARTS))
+    return batches.groupBy("company_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(key, log2_size)).cast("bigint").alias("n_keys_est"))
 
 
 def approx_difference_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:

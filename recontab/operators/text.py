@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.functions import exprs
-from recontab.sources.tables import RULE_TABLE_MAX_ROWS, collect_bounded, fits, spread
+from recontab.sources.tables import RULE_TABLE_MAX_ROWS, setting_rows, fits, spread
 
 LITERAL_DICTIONARY_MAX = 2_000
 
@@ -72,25 +72,30 @@ def _literal_fixes(text: Column, fixes: dict[str, str], guards: list[str]) -> Co
 
 
 def _joined_fixes(corpus: DataFrame, fixes: DataFrame, guards: DataFrame) -> DataFrame:
-    """The same repair for dictionaries too large for a literal map."""
-    toks = exprs.explode_rows(corpus, ["raw_id"], tokens("body"), "_pos", "_tok")
+    """The same repair for dictionaries too large for a literal map.  Each
+    distinct word is looked up once, and only words to be replaced are gathered."""
+    words = (exprs.explode_rows(corpus, ["raw_id"], tokens("body"), "_pos", "_tok")
+             .where(F.col("_tok").rlike(schemas.REPAIRABLE_TOKEN)))
     exact = fixes.select(F.col("damaged").alias("_tok"), F.col("repaired").alias("_exact"))
     lower = fixes.select(F.col("damaged").alias("_lower"), F.col("repaired").alias("_fallback"))
     guard = guards.select(F.col("word").alias("_lower"), F.lit(True).alias("_guarded"))
-    j = (toks.withColumn("_lower", F.lower("_tok"))
-         .join(exact, "_tok", "left").join(lower, "_lower", "left").join(guard, "_lower", "left"))
-    fixed = j.select("raw_id", "_pos", _correct(F.col("_tok"), F.col("_exact"), F.col("_fallback"),
-                                                F.coalesce(F.col("_guarded"), F.lit(False))).alias("_f"))
-    per_doc = fixed.groupBy("raw_id").agg(F.sort_array(F.collect_list(F.struct("_pos", "_f"))).alias("_l"))
-    return per_doc.select("raw_id", F.transform("_l", lambda x: x["_f"]).alias("fixes"))
+    hits = (words.select("_tok").distinct().withColumn("_lower", F.lower("_tok"))
+            .join(exact, "_tok", "left").join(lower, "_lower", "left").join(guard, "_lower", "left")
+            .select("_tok", _correct(F.col("_tok"), F.col("_exact"), F.col("_fallback"),
+                                     F.coalesce(F.col("_guarded"), F.lit(False))).alias("_f")).where("_f.hit"))
+    per_doc = words.join(hits, "_tok").groupBy("raw_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("_pos").cast("int"), "_f"))).alias("_hits"))
+    unchanged = lambda t: F.struct(t.alias("original"), t.alias("corrected"), F.lit(False).alias("hit"))
+    fixed = F.transform(tokens("body"), lambda t, i: F.coalesce(F.try_element_at("_hits", i), unchanged(t)))
+    return corpus.join(per_doc, "raw_id", "left").withColumn("fixes", fixed).drop("_hits")
 
 
 def repair_rules(fixes: DataFrame, guards: DataFrame) -> tuple[dict, list] | None:
     """The dictionary and guard list as literals, or None when too large."""
     if not (fits(fixes, LITERAL_DICTIONARY_MAX) and fits(guards, RULE_TABLE_MAX_ROWS)):
         return None
-    table = {r["damaged"]: r["repaired"] for r in collect_bounded(fixes.select("damaged", "repaired"))}
-    return table, sorted(r["word"] for r in collect_bounded(guards.select("word")))
+    table = {r["damaged"]: r["repaired"] for r in setting_rows(fixes.select("damaged", "repaired"))}
+    return table, sorted(r["word"] for r in setting_rows(guards.select("word")))
 
 
 def repaired_corpus(filings: DataFrame, fixes: DataFrame, guards: DataFrame) -> DataFrame:
@@ -101,8 +106,7 @@ def repaired_corpus(filings: DataFrame, fixes: DataFrame, guards: DataFrame) ->
     if rules is not None:
         out = corpus.withColumn("fixes", _literal_fixes(F.col("body"), *rules))
     else:
-        out = corpus.join(_joined_fixes(corpus, fixes, guards), "raw_id", "left").withColumn(
-            "fixes", F.coalesce("fixes", F.array().cast("array<struct<original:string,corrected:string,hit:boolean>>")))
+        out = _joined_fixes(corpus, fixes, guards)
     return out.withColumn("repaired_text", F.array_join(F.transform("fixes", lambda x: x["corrected"]), ""))
 
 
@@ -129,7 +133,7 @@ def correction_summary(repaired: DataFrame, shown: int = schemas.FIRST_CORRECTIO
 
 def label_list(aliases: DataFrame) -> list[str]:
     """Printed labels in try order."""
-    rows = collect_bounded(aliases.select("position", "label"))
+    rows = setting_rows(aliases.select("position", "label"))
     return [r["label"] for r in sorted(rows, key=lambda r: r["position"])]
 
 

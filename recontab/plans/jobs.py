@@ -16,6 +16,8 @@ plan over a table it has since appended to.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from recontab.operators import facts as fact_ops
 from recontab.operators import quality, reconcile as rec, reports, text as text_ops
 from recontab.plans.store import Store, new_store_root
 from recontab.sources import csv_files
-from recontab.sources.tables import table
+from recontab.sources.tables import setting_rows, table
 
 # Spark's JSON default keeps milliseconds only; retrieval times carry microseconds.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -48,20 +50,26 @@ def register_new_companies(store: Store, issuers: DataFrame, run_id: int) -> Non
     store.append("companies", winners.join(known, "ticker", "left_anti").withColumn("run_id", F.lit(run_id)))
 
 
-def new_documents(filings: DataFrame) -> DataFrame:
+def new_documents(fetches: DataFrame) -> DataFrame:
     """First fetch (retrieved_at, then raw_id) of each document key, with its metadata."""
-    fetches = (filings.where(F.col("body").isNotNull())
-               .withColumn("content_hash", exprs.content_hash("body")).drop("body")
-               .withColumn("_order", F.struct("retrieved_at", "raw_id")))
+    fetches = fetches.withColumn("_order", F.struct("retrieved_at", "raw_id"))
     keep = ("raw_id", "source_type", "retrieved_at", "http_status", "local_path", "fiscal_year", "fiscal_period")
     return fact_ops.first_per_key(fetches, key=schemas.DOCUMENT_KEY, order="_order", keep=keep).drop("_order")
 
 
 def register_new_documents(store: Store, filings: DataFrame, run_id: int) -> None:
-    firsts = new_documents(filings)
-    known = store.read("documents").select(*schemas.DOCUMENT_KEY)
-    store.append("documents", firsts.join(known, list(schemas.DOCUMENT_KEY), "left_anti")
+    """Append documents seen for the first time, and map every new fetch to its
+    document with a duplicate flag.  The bodies are read and hashed once."""
+    hashed = f"hashed_fetches/{uuid.uuid4().hex}"
+    store.write_once(hashed, filings.where(F.col("body").isNotNull())
+                     .withColumn("content_hash", exprs.content_hash("body")).drop("body"))
+    fetches, key = store.read(hashed), list(schemas.DOCUMENT_KEY)
+    store.append("documents", new_documents(fetches).join(store.read("documents").select(*key), key, "left_anti")
                  .withColumn("run_id", F.lit(run_id)))
+    documents = store.read("documents").select(*key, F.col("raw_id").alias("doc_raw_id"))
+    store.append("fetches", fetches.select("raw_id", *key).join(documents, key)
+                 .join(store.read("fetches").select("raw_id"), "raw_id", "left_anti")
+                 .withColumn("was_duplicate", F.col("raw_id") != F.col("doc_raw_id")).withColumn("run_id", F.lit(run_id)))
 
 
 def quarantine(store: Store, batches: DataFrame, issuers: DataFrame, filings: DataFrame, run_id: int) -> None:
@@ -93,12 +101,20 @@ def log_comparisons(store: Store, run_id: int, checked_at: str,
 
 
 def fact_status_view(store: Store) -> DataFrame:
-    """Stored facts with the status their key's latest comparison gives."""
-    latest = rec.latest_comparisons(store.read("comparisons"))
-    facts = store.read("facts").join(latest, list(schemas.METRIC_KEY), "left")
-    status = F.when(F.col("status").isNotNull(), exprs.status_from_comparison("status")) \
-        .otherwise(F.lit(schemas.UNVALIDATED))
-    return facts.withColumn("validation_status", status).drop("status", "checked_at")
+    """Stored facts with their latest status: from their key's latest comparison
+    of all methods, or from a later comparison of extracted text with manual facts.
+    Facts loaded after a comparison are not judged by it."""
+    marks = store.read("text_status")
+    log = store.read("comparisons").join(marks.select("run_id").distinct(), "run_id", "left_anti")
+    latest = (rec.latest_comparisons(log, ("run_id", "checked_at", "validation_id"))
+              .withColumnRenamed("run_id", "checked_run"))
+    marked = marks.groupBy(*schemas.FACT_KEY).agg(F.max(F.struct("run_id", "validation_status")).alias("mark"))
+    facts = (store.read("facts").join(latest, list(schemas.METRIC_KEY), "left")
+             .join(marked, list(schemas.FACT_KEY), "left"))
+    compared = F.col("checked_run") >= F.col("run_id")
+    status = (F.when(F.col("mark.run_id") > F.coalesce("checked_run", F.lit(-1)), F.col("mark.validation_status"))
+              .when(compared, exprs.status_from_comparison("status")).otherwise(F.lit(schemas.UNVALIDATED)))
+    return facts.withColumn("validation_status", status).drop("status", "checked_at", "checked_run", "validation_id", "mark")
 
 
 def _close_run(store: Store, run_id: int) -> None:
@@ -213,7 +229,7 @@ def text_to_facts_job(spark: SparkSession, base: str, store: Store, as_of: str =
                                           ["company_id", "fiscal_year", "metric_name"], "inner")
                  .where((F.col("fiscal_period") == "FY") & F.col("extraction_method").isin("manual", "pdf_table"))
                  .select(*schemas.FACT_KEY, exprs.binary_status("status").alias("validation_status")))
-        store.write_once(f"text_status/run={run_id}", marks)
+        store.append("text_status", marks.withColumn("run_id", F.lit(run_id)))
         result["run_id"] = run_id
 
     run_recorded(store, body)
@@ -259,8 +275,8 @@ def quality_review_job(spark: SparkSession, base: str, store: Store, as_of: str
         facts = stored_load(spark, base, store)
     preferred = rec.preferred_facts(facts)
     part_whole = {}
-    for r in quality.collect_bounded(rules.where(F.col("check_name").isNotNull())
-                                     .select("check_name", "metric_name", "whole_metric")):
+    for r in setting_rows(rules.where(F.col("check_name").isNotNull())
+                          .select("check_name", "metric_name", "whole_metric")):
         part_whole[r["check_name"]] = quality.check_part_whole(preferred, r["metric_name"], r["whole_metric"])
     flags = quality.quality_flags(quality.staleness(issuers, filings, as_of), part_whole,
                                   quality.check_yoy_swing(facts),

@@ -31,6 +31,9 @@ SCHEMAS = {
     "comparisons": "validation_id BIGINT, run_id BIGINT, company_id BIGINT, fiscal_year INT, fiscal_period STRING, "
                    "metric_name STRING, value_source_a STRING, value_a DOUBLE, value_source_b STRING, value_b DOUBLE, "
                    "pct_difference DOUBLE, status STRING, checked_at TIMESTAMP, notes STRING",
+    "fetches": "raw_id BIGINT, doc_raw_id BIGINT, was_duplicate BOOLEAN, run_id BIGINT",
+    "text_status": "company_id BIGINT, fiscal_year INT, fiscal_period STRING, metric_name STRING, "
+                   "extraction_method STRING, validation_status STRING, run_id BIGINT",
     "runs": "run_id BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, companies_processed BIGINT, "
             "records_ingested BIGINT, errors_count BIGINT",
 }

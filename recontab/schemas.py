@@ -17,25 +17,6 @@ DEFAULT_CURRENCY = "USD"
 DEFAULT_AS_OF = "2027-01-01T00:00:00Z"
 STALE_AFTER_DAYS = 100
 
-# Required-field and domain rules of an incoming fact row, in report order.
-DOMAIN_RULES = (
-    "null_company_id",
-    "null_raw_id",
-    "null_fiscal_year",
-    "null_fiscal_period",
-    "null_metric_name",
-    "null_metric_value",
-    "nan_metric_value",
-    "null_unit",
-    "null_extraction_method",
-    "bad_extraction_method",
-    "bad_currency",
-)
-# Reference rules come before the domain rules when naming a row's first error.
-REFERENCE_RULES = ("unknown_company", "unknown_document")
-
-COMPARISON_STATUSES = ("match", "minor_diff", "mismatch", "missing_a", "missing_b")
-
 # Fact status after a comparison of its metric key's first two sources.
 STATUS_FROM_COMPARISON = {
     "match": "validated_match",

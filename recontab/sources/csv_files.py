@@ -19,12 +19,17 @@ def _columns(schema: str) -> list[str]:
     return [c.split()[0] for c in schema.split(", ")]
 
 
+# Padded, empty and null text all read back as they were written.
+FORMAT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": r"\N",
+          "escape": '"'}
+
+
 def _write(df: DataFrame, schema: str, path: str) -> None:
-    df.select(*_columns(schema)).write.mode("errorifexists").option("header", True).csv(path)
+    df.select(*_columns(schema)).write.mode("errorifexists").options(**FORMAT).csv(path)
 
 
 def _read(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return spark.read.schema(schema).options(**FORMAT).option("enforceSchema", False).csv(path)
 
 
 def write_corrections_csv(corrections: DataFrame, path: str) -> None:

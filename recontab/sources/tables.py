@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rule tables (dictionaries, label lists, bounds, unit scales) are fixed-size
-# parameters.  They are turned into literals or broadcast only below this many
-# rows; above it the jobs fall back to ordinary shuffled joins.
+# A side of a join is broadcast only below this many rows; above it the jobs
+# fall back to ordinary shuffled joins.
 RULE_TABLE_MAX_ROWS = 10_000
 
 
@@ -16,12 +15,10 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def collect_bounded(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> list:
-    """Collect a small rule table, refusing one that exceeds ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"rule table exceeds {max_rows} rows; use the join path")
-    return rows
+def setting_rows(df: DataFrame) -> list:
+    """All rows of a table of settings, such as printed labels or expected
+    metrics.  People write these, so they don't grow with the data."""
+    return df.collect()
 
 
 def fits(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> bool:

@@ -30,7 +30,7 @@ class ResultTableWriter:
 
 
 def stream_comparison_daily_into(spark: SparkSession, base: str, store: Store,
-                                 max_files_per_trigger: int = 1) -> DataFrame:
+                                 max_files_per_trigger: int = 1000) -> DataFrame:
     counts = daily_counts(stream_table(spark, base, "comparison_log", max_files_per_trigger))
     path = store.path("comparison_daily")
     run_to_end(counts.writeStream.outputMode("complete").foreachBatch(ResultTableWriter(path))

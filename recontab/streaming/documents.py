@@ -25,19 +25,19 @@ class DocumentBatchRegistrar:
         batch = batch.persist()
         try:
             docs_ops.hashed_fetches(batch).write.mode("overwrite").parquet(
-                self.store.path(f"fetches/batch={batch_id}"))
+                self.store.path(f"fetch_batches/batch={batch_id}"))
             register_new_documents(self.store, batch, batch_id)
         finally:
             batch.unpersist()
 
 
 def registrations(store: Store) -> DataFrame:
-    fetches = store.spark.read.parquet(store.path("fetches")).drop("batch")
+    fetches = store.spark.read.parquet(store.path("fetch_batches")).drop("batch")
     return docs_ops.register_documents(fetches).select("raw_id", "content_hash", "doc_raw_id", "was_duplicate")
 
 
 def stream_document_register_into(spark: SparkSession, base: str, store: Store,
-                                  max_files_per_trigger: int = 1) -> DataFrame:
+                                  max_files_per_trigger: int = 1000) -> DataFrame:
     stream = stream_table(spark, base, "filings", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(DocumentBatchRegistrar(store))
                .option("checkpointLocation", store.path("_checkpoints/document_stream")))

@@ -2,10 +2,11 @@
 
 Each micro-batch is validated against the static issuer and filing tables,
 its rejected rows are written to the batch's own error folder (a replayed
-batch overwrites it) and its first row per fact key is appended only when the
-key is not stored yet.  Known keys never expire, so no watermark is used:
-the stored fact table itself is the deduplication state, and a restart from
-the checkpoint neither loses nor repeats rows.
+batch overwrites it) and its first row per fact key is appended only when no
+row with a smaller ingest_seq is stored.  Readers take the smallest per key, so
+the order in which files arrive does not matter.  Known keys never expire, so no
+watermark is used: the stored fact table itself is the deduplication state, and
+a restart from the checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.operators import facts as fact_ops
-from recontab.plans.jobs import append_new_facts
 from recontab.plans.store import Store, new_store_root
 from recontab.sources.tables import table
 from recontab.streaming.source import run_to_end, stream_table
@@ -35,21 +35,32 @@ class FactBatchLoader:
         try:
             errors = fact_ops.error_records(batch, self.issuers, self.filings)
             errors.write.mode("overwrite").parquet(self.store.path(f"stream_errors/batch={batch_id}"))
-            append_new_facts(self.store, fact_ops.load_facts(batch, self.issuers, self.filings), batch_id)
+            self.append_earlier_facts(fact_ops.load_facts(batch, self.issuers, self.filings), batch_id)
         finally:
             batch.unpersist()
 
+    def append_earlier_facts(self, candidates: DataFrame, batch_id: int) -> None:
+        known = self.store.read("facts").groupBy(*schemas.FACT_KEY).agg(F.min("ingest_seq").alias("known_seq"))
+        self.store.append("facts", candidates.join(known, list(schemas.FACT_KEY), "left")
+                          .where(F.col("known_seq").isNull() | (F.col("ingest_seq") < F.col("known_seq")))
+                          .withColumn("run_id", F.lit(batch_id)))
+
+
+def first_written(store: Store) -> DataFrame:
+    """The stored facts: per fact key the row with the smallest ingest_seq."""
+    return fact_ops.first_per_key(store.read("facts"))
+
 
 def start_fact_stream(stream: DataFrame, store: Store, issuers: DataFrame, filings: DataFrame):
     return (stream.writeStream.foreachBatch(FactBatchLoader(store, issuers, filings))
             .option("checkpointLocation", store.path("_checkpoints/fact_stream")))
 
 
-def stream_fact_ingest_into(spark: SparkSession, base: str, store: Store, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_fact_ingest_into(spark: SparkSession, base: str, store: Store, max_files_per_trigger: int = 1000) -> DataFrame:
     issuers, filings = table(spark, base, "issuers"), table(spark, base, "filings")
     run_to_end(start_fact_stream(stream_table(spark, base, "fact_batches", max_files_per_trigger),
                                  store, issuers, filings))
-    return store.read("facts").select(*STREAM_FACT_COLUMNS)
+    return first_written(store).select(*STREAM_FACT_COLUMNS)
 
 
 def stream_fact_ingest(spark: SparkSession, base: str) -> DataFrame:

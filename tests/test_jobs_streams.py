@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import scale_dir
+from fixtures import BATCH_SCHEMA, batch
 from recontab.plans import jobs, queries
-from recontab.plans.store import Store
+from recontab.plans.store import SCHEMAS, Store
 from recontab.sources import csv_files
 from recontab.sources.tables import table
 from recontab.streaming import comparisons, documents, facts as fact_stream
@@ -19,9 +20,10 @@ from recontab.streaming import comparisons, documents, facts as fact_stream
 SMALL = scale_dir("sf0.001")
 
 
-def split_table(spark, base, name, out_dir, parts, order):
+def split_table(spark, base, name, out_dir, parts, order, reverse=False):
     """Copy a table into ``parts`` files in ``order`` so a file stream sees
-    it in several micro-batches.  Other tables are linked by path."""
+    it in several micro-batches.  ``reverse`` writes the last part first.
+    Other tables are linked by path."""
     out = Path(out_dir)
     for f in Path(base).glob("*.parquet"):
         if f.stem != name:
@@ -30,32 +32,33 @@ def split_table(spark, base, name, out_dir, parts, order):
     bounds = df.agg(F.min(order), F.max(order)).collect()[0]
     lo, hi = bounds[0], bounds[1] + 1
     step = -(-(hi - lo) // parts)
-    for i in range(parts):
+    for i in sorted(range(parts), reverse=reverse):
         chunk = df.where((F.col(order) >= lo + i * step) & (F.col(order) < lo + (i + 1) * step))
         chunk.coalesce(1).write.mode("append").parquet(str(out / f"{name}.parquet"))
     return str(out)
 
 
-def test_fact_stream_equals_batch_load_and_survives_restart(spark, scratch):
-    base = split_table(spark, SMALL, "fact_batches", scratch, 3, "ingest_seq")
+@pytest.mark.parametrize("reverse", [False, True])
+def test_fact_stream_equals_batch_load_and_survives_restart(spark, scratch, reverse):
+    base = split_table(spark, SMALL, "fact_batches", scratch, 3, "ingest_seq", reverse)
     expected = queries.load_facts(spark, SMALL).select(*fact_stream.STREAM_FACT_COLUMNS).collect()
     store = Store(spark, f"{scratch}/store")
-    got = fact_stream.stream_fact_ingest_into(spark, base, store).collect()
+    got = fact_stream.stream_fact_ingest_into(spark, base, store, 1).collect()
     assert_same_rows(got, expected, "stream")
-    again = fact_stream.stream_fact_ingest_into(spark, base, store).collect()
+    again = fact_stream.stream_fact_ingest_into(spark, base, store, 1).collect()
     assert_same_rows(again, expected, "restart")
 
 
 def test_document_stream_equals_batch_registration(spark, scratch):
     base = split_table(spark, SMALL, "filings", scratch, 3, "raw_id")
     expected = queries.register_documents(spark, SMALL).collect()
-    got = documents.stream_document_register_into(spark, base, Store(spark, f"{scratch}/store")).collect()
+    got = documents.stream_document_register_into(spark, base, Store(spark, f"{scratch}/store"), 1).collect()
     assert_same_rows(got, expected, "documents")
 
 
 def test_daily_counts_cover_every_row(spark, scratch):
     base = split_table(spark, SMALL, "comparison_log", scratch, 2, "validation_id")
-    got = comparisons.stream_comparison_daily_into(spark, base, Store(spark, f"{scratch}/store"))
+    got = comparisons.stream_comparison_daily_into(spark, base, Store(spark, f"{scratch}/store"), 1)
     assert got.agg(F.sum("n")).collect()[0][0] == table(spark, SMALL, "comparison_log").count()
     expected = comparisons.daily_counts(table(spark, SMALL, "comparison_log")).collect()
     assert_same_rows(got.collect(), expected, "daily")
@@ -95,6 +98,52 @@ def test_text_job_writes_its_steps(spark, scratch):
         "match", "minor_diff", "mismatch", "missing_a", "missing_b"}
 
 
+def _small_store(spark, folder):
+    """A store with facts of three methods for made-up issuer 1, loaded and compared in one run."""
+    store = Store(spark, f"{folder}/store")
+    rows = [batch(1, 1, "Revenue", 100.0), batch(2, 1, "Revenue", 100.0, method="xbrl_api"),
+            batch(3, 1, "Cash", 50.0), batch(4, 1, "Cash", 90.0, method="xbrl_api"), batch(5, 1, "Inventory", 7.0)]
+    facts = spark.createDataFrame(rows, BATCH_SCHEMA).withColumn("is_current", F.lit(True)).withColumn("validation_status", F.lit(None))
+    jobs.append_new_facts(store, facts, 1)
+    jobs.log_comparisons(store, 1, "2026-01-01 00:00:00")
+    return store
+
+
+def test_status_follows_the_latest_check_that_saw_the_fact(spark, scratch):
+    store = _small_store(spark, scratch)
+    late = [batch(6, 1, "Revenue", 100.4, method="pdf_table"), batch(7, 1, "Cash", 90.0, method="pdf_table")]
+    facts = spark.createDataFrame(late, BATCH_SCHEMA).withColumn("is_current", F.lit(True)).withColumn("validation_status", F.lit(None))
+    jobs.append_new_facts(store, facts, 2)
+    mark = [(1, 2025, "FY", "Revenue", m, "flagged_suspicious", 2) for m in ("manual", "pdf_table")]
+    store.append("text_status", spark.createDataFrame(mark, SCHEMAS["text_status"]))
+    got = {(r["metric_name"], r["extraction_method"]): r["validation_status"] for r in jobs.fact_status_view(store).collect()}
+    assert got == {
+        ("Revenue", "manual"): "flagged_suspicious", ("Revenue", "pdf_table"): "flagged_suspicious",
+        ("Revenue", "xbrl_api"): "validated_match", ("Cash", "manual"): "validated_mismatch",
+        ("Cash", "xbrl_api"): "validated_mismatch", ("Cash", "pdf_table"): "unvalidated",
+        ("Inventory", "manual"): "unvalidated"}
+
+
+def test_every_fact_names_a_registered_document(spark, scratch):
+    store = Store(spark, f"{scratch}/store")
+    jobs.ingest_and_reconcile_job(spark, SMALL, store)
+    jobs.text_to_facts_job(spark, SMALL, store)
+    fetches = store.read("fetches")
+    assert fetches.count() == fetches.select("raw_id").distinct().count()
+    expected = queries.register_documents(spark, SMALL).select("raw_id", "doc_raw_id", "was_duplicate")
+    assert_same_rows(fetches.select(expected.columns).collect(), expected.collect(), "fetches")
+    documents_of = fetches.join(store.read("documents").select(F.col("raw_id").alias("doc_raw_id")), "doc_raw_id")
+    with_body = table(spark, SMALL, "filings").where("body is not null").select("raw_id")
+    assert store.read("facts").join(with_body, "raw_id").join(documents_of, "raw_id", "left_anti").count() == 0
+
+
+def test_extracted_rows_read_back_equal(spark, scratch):
+    labels = [" Cash ", "", None, 'Say "net"', "a,b", "back\\", "Net\tsales"]
+    rows = [(k, 1, None, k, label, 1.5, None) for k, label in enumerate(labels)]
+    csv_files.write_extracted_csv(spark.createDataFrame(rows, csv_files.WIDE_ROWS_SCHEMA), f"{scratch}/rows")
+    assert_same_rows(csv_files.scan_wide_csv(spark, f"{scratch}/rows").collect(), rows, "rows")
+
+
 def test_export_keeps_null_fields(spark, scratch):
     store = Store(spark, f"{scratch}/store")
     snap = jobs.export_snapshots_job(spark, SMALL, store)

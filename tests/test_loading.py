@@ -95,6 +95,13 @@ def test_late_arrivals_across_buckets(spark):
         assert got == {2: 9, 5: 4}, width
 
 
+def test_equal_key_text_is_no_clash(spark):
+    rows = [batch(1, 1, "B", 1.0, period="FY|A"), batch(2, 1, "A|B", 1.0), batch(3, 2, "Cash", 1.0), batch(4, 2, "Cash", 2.0)]
+    b, i, f = _inputs(spark, rows)
+    got = [tuple(r) for r in F_.check_unique(i, f, b).collect()]
+    assert got == [("fact", "2|2025|FY|Cash|manual", 2)]
+
+
 def test_restatements_first_last_and_largest_move(spark):
     rows = [batch(1, 1, "Cash", 100.0), batch(2, 1, "Cash", 40.0), batch(3, 1, "Cash", 130.0),
             batch(4, 1, "NetSales", 5.0), batch(5, 1, "NetSales", 5.0)]

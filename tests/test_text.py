@@ -89,7 +89,7 @@ def test_statement_layouts(spark):
         "Cash 1 2 3",
         "Cash and equivalents 5 6",
         "cash 5 6",
-        "Net sales increased 4% to $340.9 million",
+        "Net sales of the 2 newest stores came to $ 71.5 thousand",
         "  Inventory\t$ (7)   (1,200)\r",
     ])
     lines, rows = _rows(spark, body)
