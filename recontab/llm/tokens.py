@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 END_ID = 1
 ID_BYTES = 4
 END = END_ID.to_bytes(ID_BYTES, "little")
-CACHED_WORDS = 1_000_000  # about 200 MB in each Python worker
+CACHED_WORDS = 200_000  # about 40 MB in each Python worker
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Lower-case Latin letters, then ASCII punctuation: two tokens' worth of text at
