@@ -3,8 +3,8 @@
 A candidate fact is valid when its issuer and source document are known, its
 key parts, unit and value are present, the value is a number and the method is
 in the domain.  Loading keeps, per fact key, the valid row that arrived first
-(smallest ``ingest_seq``).  The choice is one hash-partitioned aggregate with a
-map-side partial step, so a fact that arrives millions of times is collapsed
+(smallest ``ingest_seq``).  The choice is one aggregate per key with a map-side
+partial step, so a fact that arrives millions of times is collapsed
 before the shuffle instead of landing whole in one task.
 """
 

@@ -2,9 +2,10 @@
 
 The load commits one chunk (a range of ingest_seq) at a time, in ascending
 order, so first-write-wins holds across chunks through the anti join against
-stored keys.  A restart marks runs the ledger still shows as running as
-failed, opens a new run and replays every chunk: keys and rejected rows that
-are already stored are skipped, so nothing is stored twice or lost.
+stored keys.  A restart marks the stopped runs of the same load as failed, opens
+a new run and replays every chunk: keys and rejected rows that are already
+stored are skipped, so nothing is stored twice or lost.  Other runs that the
+ledger shows as running are left alone.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from recontab.operators import facts as fact_ops
 from recontab.operators import reports
 from recontab.plans.jobs import _close_run, append_new_facts
-from recontab.plans.store import Store
+from recontab.plans.store import SCHEMAS, Store
 
 RESUME_COLUMNS = ("company_id", "fiscal_year", "fiscal_period", "metric_name", "extraction_method",
                   "metric_value", "raw_id", "ingest_seq")
@@ -40,17 +41,25 @@ def load_chunk(store: Store, batches: DataFrame, issuers: DataFrame, filings: Da
     append_new_facts(store, fact_ops.load_facts(rows, issuers, filings), run_id)
 
 
-def unfinished_runs(store: Store) -> list[int]:
-    ledger = reports.run_ledger(store.read("runs"))
-    return sorted(r["run_id"] for r in ledger.where(F.col("status") == "running").select("run_id").collect())
+def start_load(store: Store, load: str) -> int:
+    """Open a run of the chunked load that is named ``load``."""
+    run_id = store.next_run_id()
+    store.append("chunked_loads", store.spark.createDataFrame([(run_id, load)], SCHEMAS["chunked_loads"]))
+    store.start_run(run_id)
+    return run_id
+
+
+def fail_stopped_runs(store: Store, load: str) -> None:
+    """Close unfinished runs of ``load`` as failed, in one write."""
+    own = store.read("chunked_loads").where(F.col("load") == load)
+    stopped = reports.run_ledger(store.read("runs")).where(F.col("status") == "running").join(own, "run_id", "left_semi")
+    store.append("runs", stopped.withColumn("status", F.lit("failed")).withColumn("finished_at", F.current_timestamp()))
 
 
 def resume_fact_load(spark: SparkSession, store: Store, batches: DataFrame, issuers: DataFrame,
-                     filings: DataFrame, n_chunks: int) -> DataFrame:
-    for run_id in unfinished_runs(store):
-        store.finish_run(run_id, "failed", 0, 0, 0)
-    run_id = store.next_run_id()
-    store.start_run(run_id)
+                     filings: DataFrame, n_chunks: int, load: str = "fact_batches") -> DataFrame:
+    fail_stopped_runs(store, load)
+    run_id = start_load(store, load)
     for bounds in chunk_bounds(batches, n_chunks):
         load_chunk(store, batches, issuers, filings, bounds, run_id)
     _close_run(store, run_id)

@@ -34,6 +34,7 @@ SCHEMAS = {
     "fetches": "raw_id BIGINT, doc_raw_id BIGINT, was_duplicate BOOLEAN, run_id BIGINT",
     "text_status": "company_id BIGINT, fiscal_year INT, fiscal_period STRING, metric_name STRING, "
                    "extraction_method STRING, validation_status STRING, run_id BIGINT",
+    "chunked_loads": "run_id BIGINT, load STRING",
     "runs": "run_id BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, companies_processed BIGINT, "
             "records_ingested BIGINT, errors_count BIGINT",
 }

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from conftest import scale_dir
 from fixtures import BATCH_SCHEMA, batch
-from recontab.plans import jobs, queries
+from recontab.operators import reports
+from recontab.plans import jobs, queries, resume
 from recontab.plans.store import SCHEMAS, Store
 from recontab.sources import csv_files
 from recontab.sources.tables import table
@@ -157,3 +158,24 @@ def test_export_keeps_null_fields(spark, scratch):
 def test_quality_review_has_no_duplicates(spark, scratch):
     flags = jobs.quality_review_job(spark, SMALL, Store(spark, f"{scratch}/store"))
     assert flags.count() == flags.distinct().count() > 0
+
+
+@pytest.mark.parametrize("chunks", [0, 2])
+def test_restart_closes_only_the_stopped_load(spark, scratch, chunks):
+    """The load stops after some chunks, and once more between its errors and its facts."""
+    store = Store(spark, f"{scratch}/store")
+    batches, issuers, filings = (table(spark, SMALL, n) for n in ("fact_batches", "issuers", "filings"))
+    store.start_run(1)  # another run that is still at work
+    stopped = resume.start_load(store, "fact_batches")
+    bounds = resume.chunk_bounds(batches, 3)
+    for b in bounds[:chunks]:
+        resume.load_chunk(store, batches, issuers, filings, b, stopped)
+    jobs.quarantine(store, batches.where(F.col("ingest_seq").between(bounds[chunks][0], bounds[chunks][1] - 1)),
+                    issuers, filings, stopped)
+    got = resume.resume_fact_load(spark, store, batches, issuers, filings, 3)
+    assert_same_rows(got.collect(), queries.load_facts(spark, SMALL).select(got.columns).collect(), "facts")
+    errors = queries.error_records(spark, SMALL)
+    assert store.read("errors").count() == errors.count()
+    ledger = {r["run_id"]: r["status"] for r in reports.run_ledger(store.read("runs")).collect()}
+    last = "success" if chunks == 2 else "partial_failure"  # after two chunks, all rejected rows are on record
+    assert ledger == {1: "running", stopped: "failed", stopped + 1: last}
