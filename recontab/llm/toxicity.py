@@ -28,7 +28,7 @@ from recontab.llm.words import ALPHANUMERIC, text_bytes, text_words
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
             "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SKIP, LAST, REPEAT = -6.0, -3.0, -2.0  # log chances that a sign, one at the end, or a repeated letter is noise
-LONGEST = 32  # stretches beyond this many characters are no words and stay as they are
+REMEMBERED = 4_000_000  # characters of decoded stretches that a task keeps for their next use
 
 _SIGNS = "0-9@$!|+("
 _NOISY = re.compile(
@@ -72,25 +72,38 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 
 
 def decode(noisy: str, model: list) -> str:
-    """The likeliest reading of a stretch: one Viterbi pass over its lattice."""
-    paths = {(0, 0): (0.0, "")}
+    """The likeliest reading of a stretch: one Viterbi pass over its lattice.
+
+    Words may end at any sign that is no digit.  A path is its last letter and the
+    path before it, so the time grows with the length of the stretch."""
+    paths = {(0, 0): (0.0, None)}
     before, end = "", len(noisy.rstrip("".join(READINGS)))
     for place, sign in enumerate(noisy.lower()):
         letter = "a" <= sign <= "z"
-        readings = sign if letter else READINGS.get(sign, " " if sign == " " else "")
-        found: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (chance, text) in paths.items():
+        readings = sign if letter else READINGS.get(sign, "")
+        edge = None if sign.isalnum() or place >= end else LAST if readings else 0.0
+        found: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (chance, path) in paths.items():
             for r in readings:
-                c = 0 if r == " " else ord(r) - 96
+                c = ord(r) - 96
                 now = chance + model[a][b][c]
                 if now > found.get((b, c), (-math.inf,))[0]:
-                    found[b, c] = now, text + r
+                    found[b, c] = now, (path, r)
+            if edge is not None:
+                now = chance + model[a][b][0] + edge
+                if now > found.get((b, 0), (-math.inf,))[0]:
+                    found[b, 0] = now, (path, " ")
             if sign == before or not readings or not sign.isalnum():
                 now = chance + (REPEAT if sign == before else LAST if place >= end else SKIP)
                 if now > found.get((a, b), (-math.inf,))[0]:
-                    found[a, b] = now, text
+                    found[a, b] = now, path
         paths, before = found, sign
-    return max((chance + model[a][b][0], text) for (a, b), (chance, text) in paths.items())[1]
+    path = max(((chance + model[a][b][0], path) for (a, b), (chance, path) in paths.items()), key=lambda x: x[0])[1]
+    text = []
+    while path:
+        path, r = path
+        text.append(r)
+    return "".join(reversed(text))
 
 
 @dataclass
@@ -98,15 +111,16 @@ class Restorer:
     """Restores texts, with each distinct stretch decoded once per task."""
     model: list
     known: dict[str, str] = field(default_factory=dict)
+    held: int = 0  # characters of the known stretches
 
     def _one(self, match: re.Match) -> str:
         noisy = match[0]
-        if len(noisy) > LONGEST:
-            return noisy
         if noisy not in self.known:
-            if len(self.known) > 200_000:
+            if len(self.known) > 200_000 or self.held > REMEMBERED:
                 self.known.clear()
+                self.held = 0
             self.known[noisy] = decode(noisy, self.model)
+            self.held += len(noisy)
         return self.known[noisy]
 
     def __call__(self, text: str | None) -> str:

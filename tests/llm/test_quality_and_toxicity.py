@@ -87,6 +87,20 @@ def test_restored_spelling(spark):
         1: "an idiot in the garden", 2: "idiot", 3: "silly window", 4: "room 101, 24 open", 5: ""}
 
 
+def test_long_stretches():
+    """Made-up evasive spellings, each longer than any word."""
+    text = "the little window was open and the stupid garden idiot waited " * 50
+    model = np.full((toxicity.SYMBOLS,) * 3, 0.1)
+    codes = [0 if c == " " else ord(c) - 96 for c in text]
+    np.add.at(model, (codes[:-2], codes[1:-1], codes[2:]), 1)
+    model[0, 0, 1:] = model[:, 0, 1:].sum(0)
+    restore = toxicity.Restorer(np.log(model / model.sum(2, keepdims=True)).tolist())
+    assert restore(" ".join("thestupididiotwaited")) == "the stupid idiot waited"
+    assert restore(".".join("thestupididiotwaited")) == "the stupid idiot waited"
+    assert restore("idi" + "o" * 50_000 + "t") == "idiot"
+    assert "idiot" in restore("th3|stup1d|g4rden|w4ited|4nd|th3|1d10t").split()
+
+
 def test_without_labels(spark, corpus):
     documents, labels = corpus
     assert {r["score"] for r in line_quality.score(documents, line_quality.train(documents, labels.limit(0))).collect()} == {0.5}
