@@ -33,9 +33,11 @@ REMEMBERED = 4_000_000  # characters of decoded stretches that a task keeps for
 _SIGNS = "0-9@$!|+("
 _NOISY = re.compile(
     rf"(?<![a-z{_SIGNS}])(?:[a-z]++[{_SIGNS}]|[{_SIGNS}]++[a-z])[a-z{_SIGNS}]*+"  # look-alikes in a word
-    r"|(?<![^\W\d_])(?:[a-z][ .*_-]){3,}[a-z](?![^\W\d_])"  # spaced letters
+    rf"|(?<![^\W_])(?<![^\W_]['’])(?:[a-z{_SIGNS}][ .*_-]){{2,}}[a-z{_SIGNS}](?![^\W_])"  # spaced letters and look-alikes
     r"|(?<![a-z])[a-z]*?([a-z])\1\1[a-z]*+", re.I)  # repeated letters
 
+_A_LETTER = re.compile("[a-z]", re.I)
+
 SYMBOLS = 28  # a word's edge, a to z, any other letter
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[128:] = 27
@@ -115,6 +117,8 @@ class Restorer:
 
     def _one(self, match: re.Match) -> str:
         noisy = match[0]
+        if not _A_LETTER.search(noisy):
+            return noisy  # spaced numbers
         if noisy not in self.known:
             if len(self.known) > 200_000 or self.held > REMEMBERED:
                 self.known.clear()
@@ -165,14 +169,16 @@ class Scorer:
 
 def _noisy_texts(texts: pa.Array) -> np.ndarray:
     """Which texts may have stretches to restore: letters next to signs, three
-    equal letters in a row, or letters that stand alone in a row."""
+    equal letters in a row, or letters and signs that stand alone in a row."""
     noisy = np.zeros(len(texts), bool)
     for first, data, edges in text_bytes(texts):
         symbol, letter, sign, gap = _SYMBOL[data], _LETTER[data], _SIGN[data], _GAP[data]
         found = np.zeros(len(data), bool)
         found[1:] = letter[1:] & sign[:-1] | sign[1:] & letter[:-1]
         found[2:] |= letter[2:] & (symbol[2:] == symbol[1:-1]) & (symbol[1:-1] == symbol[:-2])
-        found[4:] |= letter[:-4] & gap[1:-3] & letter[2:-2] & gap[3:-1] & letter[4:]
+        alone = letter | sign
+        found[4:] |= (alone[:-4] & gap[1:-3] & alone[2:-2] & gap[3:-1] & alone[4:]
+                      & (letter[:-4] | letter[2:-2] | letter[4:]))
         noisy[first + np.searchsorted(edges, np.flatnonzero(found), "right") - 1] = True
     return noisy
 

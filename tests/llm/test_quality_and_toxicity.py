@@ -101,6 +101,16 @@ def test_long_stretches():
     assert "idiot" in restore("th3|stup1d|g4rden|w4ited|4nd|th3|1d10t").split()
 
 
+def test_spaced_look_alikes(spark):
+    """Made-up evasive spellings that mix spacing with look-alikes."""
+    text = "the little window was open and the silly garden idiot hid a cat " * 50
+    model = toxicity.letter_model(spark.createDataFrame([(text,)], "text string"))
+    rows = [(1, "i d 1 o t"), (2, "an 1 d 1 0 t!"), (3, "the c a t"), (4, "c 4 t"), (5, "1 2 3 4 5"), (6, "1-2-3, it's 24 b")]
+    got = toxicity.restore_texts(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {
+        1: "idiot", 2: "an idiot!", 3: "the cat", 4: "cat", 5: "1 2 3 4 5", 6: "1-2-3, it's 24 b"}
+
+
 def test_without_labels(spark, corpus):
     documents, labels = corpus
     assert {r["score"] for r in line_quality.score(documents, line_quality.train(documents, labels.limit(0))).collect()} == {0.5}
