@@ -31,6 +31,8 @@ RAW = frozenset("script style title textarea iframe noscript".split())
 # Elements that a new element of the same kind closes, up to the given ancestors.
 CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
+# Text and all other elements close an open head.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 BOUNDARY = frozenset("html body table ul ol dl div article section main aside nav header footer form blockquote".split())
 
 TAGS = ("p", "div", "article", "main", "section", "nav", "header", "footer", "aside", "ul", "li", "form", "table",
@@ -79,6 +81,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             blocks.append((stack[-1][1], text))
 
     def add(raw: str):
+        if stack[-1][0] == "head" and raw.strip():
+            pop()
         if hidden or not raw:
             return
         text = html.unescape(raw) if "&" in raw else raw
@@ -111,6 +115,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     pop()
                 pop()
             continue
+        if name not in IN_HEAD and stack[-1][0] == "head":
+            pop()
         if name in CLOSES:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] in CLOSES[name]:

@@ -32,6 +32,14 @@ def test_white_space_references_and_broken_markup(trees):
     assert extract([page], trees) == ["A&B été\nFirst bold, with one sentence. And another one.\nSecond line"]
 
 
+@pytest.mark.parametrize("start", ["<body><article>", "<article>", "<script>var x = 1;</script><body><article>"])
+def test_head_without_end(trees, start):
+    text = "First, a sentence of the article. And another one, a little longer than the first."
+    page = f"<html><head><title>x</title><meta name=a>{start}<p>{text}</p><p>{text}</p></article></body></html>"
+    assert extract([page], trees) == [f"{text}\n{text}"]
+    assert parse(f"<head><title>x</title>{text}")[1] == [(0, text)]
+
+
 def test_left_out_elements_hold_nothing_kept():
     nodes, _ = parse("<div><section><p>a</p></section><p>b</p></div>")
     kept = decide(nodes, np.array([0.0, 1.0, -9.0, 5.0, 2.0]))
