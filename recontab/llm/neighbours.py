@@ -4,6 +4,8 @@ Each table projects unit vectors on random normal directions and cuts the
 projections into cells.  For a query, the cells around its own are visited in the
 order of their estimated chance to hold a neighbour, until these chances add up
 to a set share.  The candidates of all tables are merged and ranked by exact cosine.
+Queries whose neighbours lie farther than the cells are made for are searched again
+with wider cells.
 
 Queries go in blocks of bounded size over all vectors.  Each task hashes its own
 vectors and keeps only the best few for every query, so neither the index nor the
@@ -54,9 +56,14 @@ def fit(sample: np.ndarray, k: int) -> Index:
     units = sample / np.linalg.norm(sample, axis=1)[:, None]
     near = np.sort(units[:200] @ units.T, axis=1)[:, -(k + 1):][:, 0]
     radius = max(0.05, math.sqrt(max(0.0, 2 - 2 * float(np.median(near)))))
+    return index_for(sample.shape[1], radius)
+
+
+def index_for(size: int, radius: float) -> Index:
+    """An index for vectors of ``size`` components with neighbours at the distance ``radius``."""
     rng = np.random.default_rng(11)
     width = CELL * radius
-    return Index(rng.normal(size=(sample.shape[1], TABLES * HASHES)), rng.uniform(0, width, TABLES * HASHES), width, radius)
+    return Index(rng.normal(size=(size, TABLES * HASHES)), rng.uniform(0, width, TABLES * HASHES), width, radius)
 
 
 def plan_probes(index: Index, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,15 +107,16 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _search(vectors: DataFrame, index: Index, block: list, k: int) -> DataFrame:
-    """The k best candidates that each task finds for the queries of ``block``."""
+def _search(vectors: DataFrame, index: Index | None, block: list, k: int) -> DataFrame:
+    """The k best candidates that each task finds for the queries of ``block``.
+    Without an index every vector is a candidate."""
     query_ids = np.array([r["vec_id"] for r in block])
     queries = np.array([r["embedding"] for r in block], np.float64)
     lengths = np.sqrt((queries * queries).sum(1))
     units = queries / lengths[:, None]
 
     def run(batches):
-        probes = plan_probes(index, units)
+        probes = plan_probes(index, units) if index else None
         best = [(np.zeros(0), np.zeros(0, np.int64))] * len(units)
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK):
@@ -116,7 +124,7 @@ def _search(vectors: DataFrame, index: Index, block: list, k: int) -> DataFrame:
                 ids, rows = part.column(0).to_numpy(), _matrix(part.column(1))
                 norms = np.sqrt((rows * rows).sum(1))
                 own = rows / norms[:, None]
-                found = candidates(index, probes, own)
+                found = candidates(index, probes, own) if index else np.ones((len(units), len(own)), bool)
                 for q, query in enumerate(units):
                     near = np.flatnonzero(found[q] & (ids != query_ids[q]))
                     if len(near) > k:
@@ -135,6 +143,27 @@ def _search(vectors: DataFrame, index: Index, block: list, k: int) -> DataFrame:
     return vectors.mapInArrow(run, "query_id long, vec_id long, score double")
 
 
+def _search_wider(vectors: DataFrame, index: Index, block: list, k: int) -> list[DataFrame]:
+    """The candidates of each search for the queries of ``block``.  Those with fewer
+    than k, or with the k-th beyond the index's radius, are searched again with
+    cells fitted to that distance, and at last among all vectors."""
+    parts = []
+    while block:
+        part = stored(_search(vectors, index, block, k), "vector-neighbours")
+        parts.append(part.withColumn("search", F.lit(len(parts))))
+        if index is None:
+            break
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"))
+        last = {r["query_id"]: math.sqrt(max(0.0, 2 - 2 * r["score"])) for r in  # at most one row per query
+                part.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k).collect()}
+        block = [r for r in block if last.get(r["vec_id"], math.inf) > index.radius * (1 + 1e-9)]
+        if block:
+            far = sorted(last.get(r["vec_id"], math.inf) for r in block)[(len(block) - 1) * 9 // 10]
+            radius = 2 * index.radius if far == math.inf else max(1.1 * index.radius, far)
+            index = index_for(len(block[0]["embedding"]), radius) if radius < 2 else None
+    return parts
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest found by cosine for each of
     ``queries`` among ``vectors``, both (vec_id, embedding), without the query's own id.
@@ -158,13 +187,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     blocks = max(1, -(-queries.count() // BLOCK))
     asked = stored(queries.dropDuplicates(["vec_id"]).withColumn(
         "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), "vector-queries")
-    parts = [stored(_search(vectors, index, block, k), "vector-neighbours")
-             for b in range(blocks) if (block := asked.where(F.col("block") == b).collect())]
+    parts = [part for b in range(blocks)
+             for part in _search_wider(vectors, index, asked.where(F.col("block") == b).collect(), k)]
     if not parts:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     found = parts[0]
     for part in parts[1:]:
         found = found.unionAll(part)
+    # Several searches may find one vector, and repeated vectors are found several times in one.
+    same = Window.partitionBy("query_id", "search", "vec_id", "score").orderBy("search")
+    found = found.withColumn("copy", F.row_number().over(same)).dropDuplicates(["query_id", "vec_id", "score", "copy"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

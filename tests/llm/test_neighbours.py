@@ -35,6 +35,20 @@ def test_recall_and_order(spark):
     assert [r["vec_id"] for r in got if r["query_id"] == 50][:2] == [7, 1500]
 
 
+def test_mixed_density(spark):
+    """Most vectors lie in one dense cluster, and the queries far from it and from each other."""
+    rng = np.random.default_rng(4)
+    vectors = np.concatenate([rng.normal(size=24) + 0.02 * rng.normal(size=(1400, 24)), rng.normal(size=(600, 24))])
+    table = spark.createDataFrame([(k, v.tolist(), "") for k, v in enumerate(vectors)], SCHEMA)
+    got = nearest(table, table.where("vec_id >= 1400 and vec_id % 10 = 0"), 5).collect()
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    queries = range(1400, 2000, 10)
+    best = {(q, int(v)) for q in queries for v in np.argsort(-(units @ units[q]))[:6] if v != q}
+    found = {(r["query_id"], r["vec_id"]) for r in got}
+    assert len(got) == len(found) == 5 * len(queries)
+    assert len(best & found) >= 0.9 * len(best)
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 0.1], "")], SCHEMA)
     assert [(r["query_id"], r["vec_id"]) for r in nearest(few, few).collect()] == [(0, 1), (1, 0)]
