@@ -63,6 +63,7 @@ class Node:
     linked: int = 0  # of these, in links
     marks: int = 0  # sentence marks
     texts: int = 0  # pieces of text below it
+    place: int = 0  # among its siblings
 
 
 def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
@@ -142,9 +143,9 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         else:
             close_run()
             parent = stack[-1][1]
-            nodes[parent].children.append(len(nodes))
-            stack.append((name, len(nodes)))
-            nodes.append(Node(name, match[3], parent, nodes[parent].depth + 1))
+            nodes.append(Node(name, match[3], parent, nodes[parent].depth + 1, place=len(nodes[parent].children)))
+            nodes[parent].children.append(len(nodes) - 1)
+            stack.append((name, len(nodes) - 1))
         if name in RAW:
             end = re.compile(rf"</{name}", re.I).search(page, at)
             at = end.start() if end else len(page)
@@ -166,7 +167,7 @@ def describe(nodes: list[Node]) -> np.ndarray:
     for k, node in enumerate(nodes):
         up = nodes[node.parent] if k else node
         siblings = max(1, len(up.children))
-        place = up.children.index(k) / siblings if k and siblings < 50 else 0.5
+        place = node.place / siblings if k else 0.5
         x[k, :_NUMBERS - 2] = (node.chars, node.linked / max(1, node.chars), node.chars / max(1, node.texts),
                            node.marks / max(1, node.chars), node.depth, len(node.children), node.texts, place, siblings,
                            node.chars / whole, node.chars / max(1, up.chars), (up.chars - node.chars) / siblings)

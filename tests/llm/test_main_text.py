@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from recontab.llm.main_text import decide, extract, extract_pages, parse, trained_trees
+from recontab.llm.main_text import decide, describe, extract, extract_pages, parse, trained_trees
 from recontab.llm.page_layouts import MARK, labelled_pages
 
 
@@ -40,6 +40,11 @@ def test_head_without_end(trees, start):
     assert parse(f"<head><title>x</title>{text}")[1] == [(0, text)]
 
 
+def test_place_among_many_siblings():
+    nodes, _ = parse("<p>text" * 80)
+    assert np.allclose(describe(nodes)[1:, 7], np.arange(80) / 80)
+
+
 def test_left_out_elements_hold_nothing_kept():
     nodes, _ = parse("<div><section><p>a</p></section><p>b</p></div>")
     kept = decide(nodes, np.array([0.0, 1.0, -9.0, 5.0, 2.0]))
