@@ -41,10 +41,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that share no passage with a benchmark item."""
+    """Documents that share no ten words in a row with a benchmark item.  Shorter items
+    are too common to tell."""
     rows = numbered(docs)
     texts, passages = contamination.find_passages(
         rows.select(F.col("row").alias("id"), "document.text"), table(spark, base, "benchmark", "item_id", "text"))
+    passages = passages.where(F.col("end") - F.col("begin") >= contamination.WINDOW)
     found = texts.join(passages, "row", "left_semi").select(F.col("id").alias("row"))
     return rows.join(found, "row", "left_anti").select("document.*")
 

@@ -37,6 +37,13 @@ def test_each_stage_takes_effect(spark, scratch):
     assert {r["doc_id"] for r in last(spark, docs, scratch).collect()} == clean
 
 
+def test_short_benchmark_items_drop_nothing(spark, scratch):
+    item = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "yes"), (2, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes, it is"), (2, f"so {item} yes")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.without_benchmarks(spark, docs, scratch).collect()] == [1]
+
+
 def test_no_documents(spark, scratch):
     for name, schema in (("documents", "doc_id long, text string, lang string, source string, n_chars long"),
                          ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
