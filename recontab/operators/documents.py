@@ -43,6 +43,13 @@ def register_documents(fetches: DataFrame) -> DataFrame:
                          "company_id", "source_url", "retrieved_at")
 
 
+def new_documents(fetches: DataFrame) -> DataFrame:
+    """First fetch (retrieved_at, then raw_id) of each document key, with its metadata."""
+    keep = ("source_type", "retrieved_at", "http_status", "local_path", "fiscal_year", "fiscal_period")
+    first = F.min(F.struct(F.struct("retrieved_at", "raw_id").alias("_order"), "raw_id", *keep)).alias("_first")
+    return fetches.groupBy(*schemas.DOCUMENT_KEY).agg(first).select(*schemas.DOCUMENT_KEY, "_first.*").drop("_order")
+
+
 def register_companies(issuers: DataFrame) -> DataFrame:
     """One issuer per normalised ticker: earliest added_at (null last), then
     the smallest company_id; later registrations change nothing."""

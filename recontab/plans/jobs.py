@@ -4,6 +4,8 @@ return their result table.
 * ``ingest_and_reconcile`` - register issuers and documents, quarantine
   rejected rows, append new facts first-write-wins, log one comparison per
   multi-source metric key and record the run.
+* ``load_source_files`` - load press releases and API documents, and mark each
+  fact by the comparison of the two.
 * ``text_to_facts`` - repair PDF text, extract statement rows, hand them over
   as a CSV file, load new pdf_table facts and compare them with manual ones.
 * ``quality_review`` - every raised flag for one as-of time, with totals.
@@ -16,8 +18,6 @@ plan over a table it has since appended to.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ from recontab.functions import exprs
 from recontab.operators import documents as docs_ops
 from recontab.operators import facts as fact_ops
 from recontab.operators import quality, reconcile as rec, reports, text as text_ops
+from recontab.plans.loading import (api_candidates, append_new_facts, batch_candidates, load_candidates, log_comparisons,
+                                    log_rows, register_new_documents, release_candidates)
 from recontab.plans.store import Store, new_store_root
 from recontab.sources import csv_files
 from recontab.sources.tables import setting_rows, table
@@ -50,56 +52,11 @@ def register_new_companies(store: Store, issuers: DataFrame, run_id: int) -> Non
     store.append("companies", winners.join(known, "ticker", "left_anti").withColumn("run_id", F.lit(run_id)))
 
 
-def new_documents(fetches: DataFrame) -> DataFrame:
-    """First fetch (retrieved_at, then raw_id) of each document key, with its metadata."""
-    fetches = fetches.withColumn("_order", F.struct("retrieved_at", "raw_id"))
-    keep = ("raw_id", "source_type", "retrieved_at", "http_status", "local_path", "fiscal_year", "fiscal_period")
-    return fact_ops.first_per_key(fetches, key=schemas.DOCUMENT_KEY, order="_order", keep=keep).drop("_order")
-
-
-def register_new_documents(store: Store, filings: DataFrame, run_id: int) -> None:
-    """Append documents seen for the first time, and map every new fetch to its
-    document with a duplicate flag.  The bodies are read and hashed once."""
-    hashed = f"hashed_fetches/{uuid.uuid4().hex}"
-    store.write_once(hashed, filings.where(F.col("body").isNotNull())
-                     .withColumn("content_hash", exprs.content_hash("body")).drop("body"))
-    fetches, key = store.read(hashed), list(schemas.DOCUMENT_KEY)
-    store.append("documents", new_documents(fetches).join(store.read("documents").select(*key), key, "left_anti")
-                 .withColumn("run_id", F.lit(run_id)))
-    documents = store.read("documents").select(*key, F.col("raw_id").alias("doc_raw_id"))
-    store.append("fetches", fetches.select("raw_id", *key).join(documents, key)
-                 .join(store.read("fetches").select("raw_id"), "raw_id", "left_anti")
-                 .withColumn("was_duplicate", F.col("raw_id") != F.col("doc_raw_id")).withColumn("run_id", F.lit(run_id)))
-
-
 def quarantine(store: Store, batches: DataFrame, issuers: DataFrame, filings: DataFrame, run_id: int) -> None:
     errors = fact_ops.error_records(batches, issuers, filings).withColumn("run_id", F.lit(run_id))
     store.append("errors", errors)
 
 
-def append_new_facts(store: Store, candidates: DataFrame, run_id: int) -> None:
-    """Append candidate facts whose fact key is not stored yet."""
-    known = store.read("facts").select(*schemas.FACT_KEY)
-    store.append("facts", candidates.join(known, list(schemas.FACT_KEY), "left_anti")
-                 .withColumn("run_id", F.lit(run_id)))
-
-
-def comparison_rows(pairs: DataFrame, run_id: int, checked_at: str) -> DataFrame:
-    ident = F.xxhash64(F.lit(run_id), *[F.col(c) for c in schemas.METRIC_KEY], F.col("value_source_a"),
-                       F.col("value_source_b"))
-    return pairs.withColumn("validation_id", ident).withColumn("run_id", F.lit(run_id).cast("bigint")) \
-        .withColumn("checked_at", exprs.ts_literal(checked_at))
-
-
-def log_comparisons(store: Store, run_id: int, checked_at: str,
-                    tolerance_pct: float = schemas.DEFAULT_TOLERANCE_PCT) -> None:
-    """One log row per multi-source metric key of the stored facts."""
-    rows = rec.validation_log_rows(store.read("facts"), run_id, checked_at, tolerance_pct)
-    ident = F.xxhash64(F.col("run_id"), *[F.col(c) for c in schemas.METRIC_KEY], F.col("value_source_a"),
-                       F.col("value_source_b"))
-    store.append("comparisons", rows.withColumn("validation_id", ident))
-
-
 def fact_status_view(store: Store) -> DataFrame:
     """Stored facts with their latest status: from their key's latest comparison
     of all methods, or from a later comparison of extracted text with manual facts.
@@ -147,8 +104,7 @@ def ingest_and_reconcile_job(spark: SparkSession, base: str, store: Store, as_of
     def body(run_id: int) -> None:
         register_new_companies(store, issuers, run_id)
         register_new_documents(store, filings, run_id)
-        quarantine(store, batches, issuers, filings, run_id)
-        append_new_facts(store, fact_ops.load_facts(batches, issuers, filings), run_id)
+        load_candidates(store, batch_candidates(batches, issuers, filings), run_id)
         log_comparisons(store, run_id, as_of, tolerance_pct)
 
     run_recorded(store, body)
@@ -160,6 +116,27 @@ def ingest_and_reconcile(spark: SparkSession, base: str) -> DataFrame:
     return ingest_and_reconcile_job(spark, base, Store(spark, new_store_root(spark, "ingest")))
 
 
+SOURCE_FILE_COLUMNS = ("company_id", "fiscal_year", "fiscal_period", "metric_name", "extraction_method", "metric_value",
+                       "unit", "currency", "line_id", "raw_id", "validation_status")
+
+
+def load_source_files_job(spark: SparkSession, base: str, store: Store, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
+    """Load press-release lines and API documents, then compare the two sources."""
+    rows, filings, issuers, rules = (table(spark, base, n) for n in ("release_rows", "filings", "issuers", "metric_rules"))
+
+    def body(run_id: int) -> None:
+        register_new_documents(store, filings, run_id)
+        load_candidates(store, release_candidates(rows, issuers).unionByName(api_candidates(filings, rules, issuers)), run_id)
+        log_comparisons(store, run_id, as_of)
+
+    run_recorded(store, body)
+    return fact_status_view(store).select(*SOURCE_FILE_COLUMNS)
+
+
+def load_source_files(spark: SparkSession, base: str) -> DataFrame:
+    return load_source_files_job(spark, base, Store(spark, new_store_root(spark, "source-files")))
+
+
 def hand_over_wide_rows(store: Store, rows: DataFrame, run_id: int) -> DataFrame:
     """Write extracted statement rows as CSV with a header and read them back
     with their declared schema; later steps use what was read."""
@@ -224,7 +201,7 @@ def text_to_facts_job(spark: SparkSession, base: str, store: Store, as_of: str =
                            F.lit("manual").alias("value_source_a"), F.col("manual_value").alias("value_a"),
                            F.lit("pdf_table").alias("value_source_b"), F.col("pdf_value").alias("value_b"),
                            "pct_difference", "status", F.lit("manual vs pdf_table").alias("notes")))
-        store.append("comparisons", comparison_rows(log, run_id, as_of))
+        log_rows(store, log.withColumn("run_id", F.lit(run_id).cast("bigint")).withColumn("checked_at", exprs.ts_literal(as_of)), run_id)
         marks = (store.read("facts").join(both.select("company_id", "fiscal_year", "metric_name", "status"),
                                           ["company_id", "fiscal_year", "metric_name"], "inner")
                  .where((F.col("fiscal_period") == "FY") & F.col("extraction_method").isin("manual", "pdf_table"))
@@ -242,8 +219,7 @@ def load_base_facts(spark: SparkSession, base: str, store: Store) -> None:
 
     def body(run_id: int) -> None:
         register_new_documents(store, filings, run_id)
-        quarantine(store, batches, issuers, filings, run_id)
-        append_new_facts(store, fact_ops.load_facts(batches, issuers, filings), run_id)
+        load_candidates(store, batch_candidates(batches, issuers, filings), run_id)
 
     run_recorded(store, body)
 

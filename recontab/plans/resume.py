@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from recontab.operators import facts as fact_ops
 from recontab.operators import reports
-from recontab.plans.jobs import _close_run, append_new_facts
+from recontab.plans.jobs import _close_run
+from recontab.plans.loading import append_new_facts
 from recontab.plans.store import SCHEMAS, Store
 
 RESUME_COLUMNS = ("company_id", "fiscal_year", "fiscal_period", "metric_name", "extraction_method",

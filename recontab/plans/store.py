@@ -25,13 +25,18 @@ SCHEMAS = {
                  "run_id BIGINT",
     "facts": "company_id BIGINT, fiscal_year INT, fiscal_period STRING, metric_name STRING, "
              "extraction_method STRING, metric_value DOUBLE, unit STRING, currency STRING, raw_id BIGINT, "
-             "ingest_seq BIGINT, retrieved_at TIMESTAMP, validation_status STRING, is_current BOOLEAN, run_id BIGINT",
+             "ingest_seq BIGINT, line_id BIGINT, retrieved_at TIMESTAMP, validation_status STRING, is_current BOOLEAN, "
+             "run_id BIGINT",
     "errors": "ingest_seq BIGINT, stage STRING, error_type STRING, company_id BIGINT, error_message STRING, "
-              "context_json STRING, run_id BIGINT",
+              "context_json STRING, source_table STRING, record_id BIGINT, line_no INT, run_id BIGINT",
+    "load_counts": "run_id BIGINT, n_rows BIGINT, n_inserted BIGINT, n_duplicate BIGINT, n_rejected BIGINT",
     "comparisons": "validation_id BIGINT, run_id BIGINT, company_id BIGINT, fiscal_year INT, fiscal_period STRING, "
                    "metric_name STRING, value_source_a STRING, value_a DOUBLE, value_source_b STRING, value_b DOUBLE, "
                    "pct_difference DOUBLE, status STRING, checked_at TIMESTAMP, notes STRING",
-    "fetches": "raw_id BIGINT, doc_raw_id BIGINT, was_duplicate BOOLEAN, run_id BIGINT",
+    "current_comparisons": "validation_id BIGINT, company_id BIGINT, fiscal_year INT, fiscal_period STRING, "
+                           "metric_name STRING, value_source_a STRING, value_source_b STRING, value_a DOUBLE, "
+                           "value_b DOUBLE, pct_difference DOUBLE, status STRING, checked_at TIMESTAMP, generation INT",
+    "fetches": "raw_id BIGINT, content_hash STRING, doc_raw_id BIGINT, was_duplicate BOOLEAN, run_id BIGINT",
     "text_status": "company_id BIGINT, fiscal_year INT, fiscal_period STRING, metric_name STRING, "
                    "extraction_method STRING, validation_status STRING, run_id BIGINT",
     "chunked_loads": "run_id BIGINT, load STRING",
@@ -39,6 +44,9 @@ SCHEMAS = {
             "records_ingested BIGINT, errors_count BIGINT",
 }
 
+# Tables with one folder per value of a column, so that readers can skip the others.
+PARTITIONS = {"facts": "fiscal_year", "comparisons": "run_id", "current_comparisons": "generation"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output: the
@@ -74,10 +82,13 @@ class Store:
         return StructType.fromDDL(SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
-        """A stored table, or an empty one with its schema before the first write."""
+        """A stored table, or an empty one with its schema before the first write.  Columns that a
+        row was written without are null."""
         try:
-            df = self.spark.read.schema(self.schema(name)).parquet(self.path(name)) if name in SCHEMAS \
-                else self.spark.read.parquet(self.path(name))
+            if name in SCHEMAS:
+                schema = self.schema(name)
+                return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+            df = self.spark.read.parquet(self.path(name))
             df.schema  # resolve the path now
             return df
         except AnalysisException:
@@ -88,14 +99,19 @@ class Store:
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         if name not in SCHEMAS:
             return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(name).fields])
+        return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in self.schema(name).fields])
+
+    def _write(self, name: str, df: DataFrame, mode: str, partition: str | None = None) -> None:
+        writer, partition = self._conform(name, df).write.mode(mode), partition or PARTITIONS.get(name)
+        (writer.partitionBy(partition) if partition else writer).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._conform(name, df).write.mode("append").parquet(self.path(name))
+        self._write(name, df, "append")
 
-    def write_once(self, name: str, df: DataFrame) -> None:
+    def write_once(self, name: str, df: DataFrame, partition: str | None = None) -> None:
         """Write a per-run output; the folder must not exist yet."""
-        self._conform(name, df).write.mode("errorifexists").parquet(self.path(name))
+        self._write(name, df, "errorifexists", partition)
 
     # Run ledger ---------------------------------------------------------
 

@@ -12,6 +12,9 @@ NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 YEAR_TEXT = r"^[0-9]{4}$"
 ID_TEXT = r"^[0-9]+$"
 
+FACT_COLUMNS = ("line_id", "company_id", "fiscal_year", "fiscal_period", "metric_name", "metric_value", "unit", "currency",
+                "extraction_method")
+
 _TEXT_COLUMNS = ("company_id", "fiscal_year", "fiscal_period", "metric_name", "metric_value",
                  "unit", "currency")
 
@@ -28,23 +31,24 @@ def _failures() -> F.Column:
     return F.array_distinct(F.array_compact(F.array(broken[0], id_overflow, *broken[1:])))
 
 
-def scan_facts_csv(rows: DataFrame) -> DataFrame:
-    """Typed manual facts from the lines whose cells parse.  The file's own
-    method column is ignored: every parsed fact is ``manual``."""
-    t = _trimmed(rows).withColumn("_bad", _failures()).where(F.size("_bad") == 0)
+def parsed_lines(rows: DataFrame) -> DataFrame:
+    """All lines as typed manual facts with ``failing_columns``.  Cells that don't parse are null.
+    The file's own method column is ignored: every parsed fact is ``manual``."""
     currency = F.when(F.coalesce(F.col("currency"), F.lit("")) == "", F.lit(schemas.DEFAULT_CURRENCY)) \
         .otherwise(F.col("currency"))
-    return t.select(
-        "line_id",
-        F.col("company_id").cast("bigint").alias("company_id"),
-        F.col("fiscal_year").cast("int").alias("fiscal_year"),
-        "fiscal_period", "metric_name",
-        F.col("metric_value").cast("double").alias("metric_value"),
-        "unit", currency.alias("currency"),
-        F.lit("manual").alias("extraction_method"))
+    cell = lambda name, pattern, kind: F.when(F.col(name).rlike(pattern), F.col(name)).try_cast(kind).alias(name)
+    return _trimmed(rows).select(
+        "line_id", cell("company_id", ID_TEXT, "bigint"), cell("fiscal_year", YEAR_TEXT, "int"), "fiscal_period", "metric_name",
+        cell("metric_value", NUMBER_TEXT, "double"), "unit", currency.alias("currency"),
+        F.lit("manual").alias("extraction_method"), _failures().alias("failing_columns"))
+
+
+def scan_facts_csv(rows: DataFrame) -> DataFrame:
+    """The facts of the lines whose cells parse."""
+    return parsed_lines(rows).where(F.size("failing_columns") == 0).select(*FACT_COLUMNS)
 
 
 def quarantined_lines(rows: DataFrame) -> DataFrame:
     """Lines that do not parse, with the first failing column and all of them."""
-    t = _trimmed(rows).withColumn("_bad", _failures()).where(F.size("_bad") > 0)
-    return t.select("line_id", F.col("_bad")[0].alias("failing_column"), F.col("_bad").alias("failing_columns"))
+    return parsed_lines(rows).where(F.size("failing_columns") > 0).select(
+        "line_id", F.col("failing_columns")[0].alias("failing_column"), "failing_columns")

@@ -34,6 +34,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> Da
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores when the scan produced fewer
     partitions than that (a few large files or row groups).  A scan that is
-    already split is returned as it is, so no shuffle is added at scale."""
+    already split is returned as it is, so no shuffle is added at scale.  A stream's
+    batches are left alone."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recontab.operators import documents as docs_ops
-from recontab.plans.jobs import register_new_documents
+from recontab.plans.loading import register_new_documents
 from recontab.plans.store import Store, new_store_root
 from recontab.streaming.source import run_to_end, stream_table
 

@@ -1,12 +1,12 @@
-"""Streaming fact load: first write wins across micro-batches.
-
-Each micro-batch is validated against the static issuer and filing tables,
-its rejected rows are written to the batch's own error folder (a replayed
-batch overwrites it) and its first row per fact key is appended only when no
-row with a smaller ingest_seq is stored.  Readers take the smallest per key, so
-the order in which files arrive does not matter.  Known keys never expire, so no
-watermark is used: the stored fact table itself is the deduplication state, and
-a restart from the checkpoint neither loses nor repeats rows.
+"""Streaming fact load: first write wins, in whatever order the rows arrive.
+
+The first row per fact key is a streaming aggregate, so Spark's state store knows the
+keys and no trigger reads the stored facts.  Each batch stores the keys whose
+first row it brought, once each; a key's later rows change nothing.  If an earlier row
+arrives late, its key is stored once more, and readers take the smallest
+``ingest_seq``.  Known keys never expire, so there is no watermark, and the state
+grows with the number of facts.  Rejected rows are a stream of their own, whose
+file sink commits each batch once.
 """
 
 from __future__ import annotations
@@ -18,48 +18,35 @@ from recontab import schemas
 from recontab.operators import facts as fact_ops
 from recontab.plans.store import Store, new_store_root
 from recontab.sources.tables import table
-from recontab.streaming.source import run_to_end, stream_table
+from recontab.streaming.source import BatchFolders, run_to_end, stream_table
 
 STREAM_FACT_COLUMNS = ("company_id", "fiscal_year", "fiscal_period", "metric_name", "extraction_method",
                        "metric_value", "unit", "currency", "raw_id", "ingest_seq")
+_KEEP = ("ingest_seq", "metric_value", "unit", "currency", "raw_id", "retrieved_at")
 
 
-class FactBatchLoader:
-    """foreachBatch handler that loads one micro-batch into the store."""
-
-    def __init__(self, store: Store, issuers: DataFrame, filings: DataFrame):
-        self.store, self.issuers, self.filings = store, issuers, filings
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            errors = fact_ops.error_records(batch, self.issuers, self.filings)
-            errors.write.mode("overwrite").parquet(self.store.path(f"stream_errors/batch={batch_id}"))
-            self.append_earlier_facts(fact_ops.load_facts(batch, self.issuers, self.filings), batch_id)
-        finally:
-            batch.unpersist()
-
-    def append_earlier_facts(self, candidates: DataFrame, batch_id: int) -> None:
-        known = self.store.read("facts").groupBy(*schemas.FACT_KEY).agg(F.min("ingest_seq").alias("known_seq"))
-        self.store.append("facts", candidates.join(known, list(schemas.FACT_KEY), "left")
-                          .where(F.col("known_seq").isNull() | (F.col("ingest_seq") < F.col("known_seq")))
-                          .withColumn("run_id", F.lit(batch_id)))
+def first_rows(batches: DataFrame, issuers: DataFrame, filings: DataFrame) -> DataFrame:
+    """Fact keys with their first valid row so far, for keys whose first row the current batch
+    brought.  All rows of a batch have the same ``current_timestamp``, also when the batch is
+    run again after a stop."""
+    valid = fact_ops.valid_rows(batches, issuers, filings).withColumn("arrived", F.current_timestamp())
+    first = valid.groupBy(*schemas.FACT_KEY).agg(F.min(F.struct(*_KEEP, "arrived")).alias("first"), F.max("arrived").alias("last"))
+    return fact_ops.apply_fact_defaults(first.where("first.arrived = last").select(*schemas.FACT_KEY, "first.*").drop("arrived"))
 
 
 def first_written(store: Store) -> DataFrame:
     """The stored facts: per fact key the row with the smallest ingest_seq."""
-    return fact_ops.first_per_key(store.read("facts"))
-
-
-def start_fact_stream(stream: DataFrame, store: Store, issuers: DataFrame, filings: DataFrame):
-    return (stream.writeStream.foreachBatch(FactBatchLoader(store, issuers, filings))
-            .option("checkpointLocation", store.path("_checkpoints/fact_stream")))
+    return fact_ops.first_per_key(BatchFolders(store, "streamed_facts").read())
 
 
 def stream_fact_ingest_into(spark: SparkSession, base: str, store: Store, max_files_per_trigger: int = 1000) -> DataFrame:
     issuers, filings = table(spark, base, "issuers"), table(spark, base, "filings")
-    run_to_end(start_fact_stream(stream_table(spark, base, "fact_batches", max_files_per_trigger),
-                                 store, issuers, filings))
+    rejected = fact_ops.error_records(stream_table(spark, base, "fact_batches", max_files_per_trigger), issuers, filings)
+    run_to_end(rejected.writeStream.format("parquet").option("path", store.path("streamed_errors"))
+               .option("checkpointLocation", store.path("_checkpoints/fact_errors")))
+    first = first_rows(stream_table(spark, base, "fact_batches", max_files_per_trigger), issuers, filings)
+    run_to_end(first.writeStream.outputMode("update").foreachBatch(BatchFolders(store, "streamed_facts"))
+               .option("checkpointLocation", store.path("_checkpoints/fact_stream")))
     return first_written(store).select(*STREAM_FACT_COLUMNS)
 
 

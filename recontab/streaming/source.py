@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recontab.plans.store import Store
+
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """``<base>/<name>.parquet`` as a stream, whether it is one file or a
@@ -21,3 +23,17 @@ def run_to_end(stream_writer) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+class BatchFolders:
+    """foreachBatch handler that writes each batch to a folder of its own below ``name``.  A
+    batch that runs again after a stop replaces what it had written."""
+
+    def __init__(self, store: Store, name: str):
+        self.store, self.name = store, name
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(self.store.path(f"{self.name}/batch={batch_id}"))
+
+    def read(self) -> DataFrame:
+        return self.store.spark.read.parquet(self.store.path(self.name)).drop("batch")

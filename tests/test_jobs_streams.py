@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from conftest import scale_dir
-from fixtures import BATCH_SCHEMA, batch
+from fixtures import BATCH_SCHEMA, batch, ts
 from recontab.operators import reports
-from recontab.plans import jobs, queries, resume
+from recontab.plans import jobs, loading, queries, resume
 from recontab.plans.store import SCHEMAS, Store
 from recontab.sources import csv_files
 from recontab.sources.tables import table
@@ -48,6 +48,40 @@ def test_fact_stream_equals_batch_load_and_survives_restart(spark, scratch, reve
     assert_same_rows(got, expected, "stream")
     again = fact_stream.stream_fact_ingest_into(spark, base, store, 1).collect()
     assert_same_rows(again, expected, "restart")
+    stored = spark.read.parquet(store.path("streamed_facts")).count()
+    assert stored == len(expected) if not reverse else stored >= len(expected)
+    errors = queries.error_records(spark, SMALL)
+    assert_same_rows(spark.read.parquet(store.path("streamed_errors")).select(*errors.columns).collect(), errors.collect(), "errors")
+
+
+CHECK_SCHEMA = ("validation_id BIGINT, run_id BIGINT, company_id BIGINT, fiscal_year INT, fiscal_period STRING, metric_name STRING, "
+                "value_source_a STRING, value_a DOUBLE, value_source_b STRING, value_b DOUBLE, pct_difference DOUBLE, "
+                "status STRING, checked_at TIMESTAMP, notes STRING")
+
+
+def test_late_checks_change_how_long_a_status_stood(spark, scratch):
+    """Days and outcomes of made-up checks, in their order of arrival."""
+    arrivals = [(9, "match"), (3, "match"), (5, "match"), (7, "match"), (4, "mismatch"), (1, "match")]
+    expected = [(9, 9, 1), (9, 3, 2), (9, 3, 3), (9, 3, 4), (9, 5, 5), (9, 5, 6)]
+    store = Store(spark, f"{scratch}/store")
+    for k, (day, status) in enumerate(arrivals):
+        row = (day, k, 1, 2025, "FY", "Cash", "manual", 1.0, "xbrl_api", 1.0, 0.0, status, ts(2026, 1, day), None)
+        spark.createDataFrame([row], CHECK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/comparison_log.parquet")
+        got = comparisons.stream_current_comparisons_into(spark, scratch, store).collect()
+        assert [(r.checked_at.day, r.status_since.day, r.n_checks) for r in got] == [expected[k]]
+
+
+def test_stored_current_comparisons_equal_the_whole_log(spark, scratch):
+    store = _small_store(spark, scratch)
+    late = [batch(6, 1, "Inventory", 8.0, method="pdf_table", year=2024), batch(7, 1, "Inventory", 9.0, year=2024)]
+    facts = spark.createDataFrame(late, BATCH_SCHEMA)
+    jobs.append_new_facts(store, facts, 2)
+    for run, day in ((2, "2026-01-03"), (3, "2026-01-02")):
+        jobs.log_comparisons(store, run, f"{day} 00:00:00")
+    expected = reports.distinct_validations(store.read("comparisons"))
+    got = loading.current_comparisons(store)
+    assert got.count() == 3 and store.read("comparisons").count() == 8
+    assert_same_rows(got.select(*expected.columns).collect(), expected.collect(), "current")
 
 
 def test_document_stream_equals_batch_registration(spark, scratch):
