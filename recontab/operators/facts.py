@@ -191,12 +191,16 @@ def fact_lineage(facts: DataFrame, filings: DataFrame) -> DataFrame:
             .select(*schemas.FACT_KEY, "raw_id", "source_type", "source_url", "doc_retrieved_at"))
 
 
+def fact_versions(batches: DataFrame, issuers: DataFrame, filings: DataFrame) -> DataFrame:
+    """One version of a fact per source document, its first valid row."""
+    return first_per_key(valid_rows(batches, issuers, filings), key=schemas.FACT_KEY + ("raw_id",),
+                         keep=("metric_value", "retrieved_at"))
+
+
 def supersede_facts(batches: DataFrame, issuers: DataFrame, filings: DataFrame) -> DataFrame:
     """Every restated version of a fact (one per source document) with only
     the newest retrieval marked current."""
-    versions = first_per_key(valid_rows(batches, issuers, filings),
-                             key=schemas.FACT_KEY + ("raw_id",),
-                             keep=("metric_value", "retrieved_at"))
+    versions = fact_versions(batches, issuers, filings)
     newest = (versions.groupBy(*schemas.FACT_KEY)
               .agg(F.max(F.struct("retrieved_at", "ingest_seq")).alias("_newest")))
     return (versions.join(newest, list(schemas.FACT_KEY), "inner")
@@ -205,6 +209,70 @@ def supersede_facts(batches: DataFrame, issuers: DataFrame, filings: DataFrame)
                      & (F.col("_newest.ingest_seq") == F.col("ingest_seq"))).alias("is_current")))
 
 
+def fact_history(versions: DataFrame) -> DataFrame:
+    """Which value of each fact was known from when to when (null: still).  A version that repeats
+    the known value begins no row.  A fact has one version per document that reports it, so the
+    windows over a fact key stay small."""
+    key = list(schemas.FACT_KEY)
+    newest = F.max(F.struct("ingest_seq", "metric_value", "raw_id")).alias("newest")
+    known = versions.groupBy(*key, F.col("retrieved_at").alias("known_from")).agg(newest).select(*key, "known_from", "newest.*")
+    by_time = Window.partitionBy(*key).orderBy("known_from")
+    before = F.lag("metric_value").over(by_time)
+    changes = known.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("metric_value")))
+    return changes.select(*key, "known_from", F.lead("known_from").over(by_time).alias("known_to"), "metric_value", "raw_id")
+
+
+def known_on(history: DataFrame, moment: str) -> DataFrame:
+    """Each fact's value as it was known at ``moment``, an ISO time with an offset."""
+    at = exprs.ts_literal(moment)
+    return history.where((F.col("known_from") <= at) & (F.col("known_to").isNull() | (F.col("known_to") > at))).select(
+        *schemas.FACT_KEY, "metric_value", "raw_id")
+
+
+def restate_facts(facts: DataFrame, versions: DataFrame, fiscal_year: int) -> DataFrame:
+    """Stored facts with ``old_value`` and ``restated``.  Those of ``fiscal_year`` take value and
+    document from their newest version."""
+    newest = versions.where(F.col("fiscal_year") == fiscal_year).groupBy(*schemas.FACT_KEY).agg(
+        F.max(F.struct("retrieved_at", "ingest_seq", "metric_value", "raw_id")).alias("new"))
+    now = lambda c: F.coalesce(F.col(f"new.{c}"), F.col(c)).alias(c)
+    return (facts.join(newest, list(schemas.FACT_KEY), "left")
+            .select(*schemas.FACT_KEY, now("metric_value"), now("raw_id"), now("retrieved_at"), F.col("metric_value").alias("old_value"))
+            .withColumn("restated", F.col("metric_value") != F.col("old_value")))
+
+
+def merge_registrations(facts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The facts of all registrations of a company under its smallest id.  The figure that
+    arrived first counts, and ``has_conflict`` tells that its registrations disagree."""
+    key = [c for c in schemas.FACT_KEY if c != "company_id"]
+    first = F.min(F.struct("ingest_seq", "metric_value", "unit", "raw_id", F.col("company_id").alias("source_company_id")))
+    merged = facts.join(groups.select("company_id", "group_id"), "company_id").groupBy("group_id", *key).agg(
+        first.alias("first"), F.count(F.lit(1)).alias("n_registrations"),
+        (F.min("metric_value") != F.max("metric_value")).alias("has_conflict"))
+    return merged.select(F.col("group_id").alias("company_id"), *key, "first.metric_value", "first.unit", "first.raw_id",
+                         "first.ingest_seq", "first.source_company_id", "n_registrations", "has_conflict")
+
+
+def run_groups(batches: DataFrame, issuers: DataFrame, filings: DataFrame) -> DataFrame:
+    """Incoming rows counted by run, validity and, if valid, fact key and value."""
+    rows, valid = with_validity(batches, issuers, filings), F.col("is_valid")
+    return rows.groupBy("run_id", "is_valid", *[F.when(valid, F.col(c)).alias(c) for c in (*schemas.FACT_KEY, "metric_value")]).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ingest_seq").alias("ingest_seq"))
+
+
+def load_run_counts(groups: DataFrame) -> DataFrame:
+    """What became of the rows of each run, from ``run_groups``."""
+    stored = groups.where("is_valid").groupBy(*schemas.FACT_KEY).agg(
+        F.min(F.struct("ingest_seq", "metric_value")).alias("stored"))
+    judged = groups.join(stored, list(schemas.FACT_KEY), "left")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    counts = judged.groupBy("run_id").agg(
+        total("n").alias("n_rows"), F.count_if(F.col("ingest_seq") == F.col("stored.ingest_seq")).alias("n_inserted"),
+        total(F.when(F.col("metric_value") != F.col("stored.metric_value"), F.col("n"))).alias("n_conflicting"),
+        total(F.when(~F.col("is_valid"), F.col("n"))).alias("n_rejected"))
+    return counts.select("run_id", "n_rows", "n_inserted", (F.col("n_rows") - F.col("n_inserted") - F.col("n_rejected")).alias("n_duplicate"),
+                         "n_conflicting", "n_rejected", F.when(F.col("n_rejected") > 0, "partial_failure").otherwise("success").alias("status"))
+
+
 def restatements(batches: DataFrame, issuers: DataFrame, filings: DataFrame) -> DataFrame:
     """Fact keys whose incoming value changed between loads.  The largest
     move from the first value is reached at the key's minimum or maximum, so

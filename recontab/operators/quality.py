@@ -90,8 +90,93 @@ def coverage(facts: DataFrame, expected: list[str]) -> DataFrame:
             .withColumn("complete", F.col("n_missing") == 0))
 
 
-def missing_metrics(facts: DataFrame, expected: list[str]) -> DataFrame:
-    return exprs.explode_rows(coverage(facts, expected), schemas.PERIOD_KEY, "missing", "_p", "metric_name").drop("_p")
+def missing_metrics(facts: DataFrame, expected: list[str], silent_years: bool = False) -> DataFrame:
+    """Expected metrics absent from each reported period.  With ``silent_years``, full years
+    without any fact between two reported ones are listed as well, with all metrics."""
+    periods = coverage(facts, expected).select(*schemas.PERIOD_KEY, "missing")
+    if silent_years:
+        spans = _year_sets(facts, []).select("company_id", F.array_except(_span(), "all_years").alias("silent"))
+        silent = exprs.explode_rows(spans, ["company_id"], "silent", "_p", "fiscal_year")
+        periods = periods.unionByName(silent.select("company_id", "fiscal_year", F.lit("FY").alias("fiscal_period"),
+                                                    exprs.string_array(expected).alias("missing")))
+    return exprs.explode_rows(periods, schemas.PERIOD_KEY, "missing", "_p", "metric_name").drop("_p")
+
+
+def _year_sets(facts: DataFrame, expected: list[str]) -> DataFrame:
+    """Per issuer, the years with any full-year fact and those of each expected metric.  Years are
+    gathered as sets, so a group holds one entry per year and metric."""
+    years = facts.where(F.col("fiscal_period") == "FY").groupBy("company_id", "fiscal_year").agg(
+        F.collect_set(F.when(F.col("metric_name").isin(*expected), F.col("metric_name"))).alias("metrics"))
+    return years.groupBy("company_id").agg(F.collect_list("fiscal_year").alias("all_years"),
+                                           F.collect_list(F.struct("fiscal_year", "metrics")).alias("reported"))
+
+
+def _span() -> F.Column:
+    return F.sequence(F.array_min("all_years"), F.array_max("all_years"))
+
+
+def plan_backfill(facts: DataFrame, filings: DataFrame, expected: list[str]) -> DataFrame:
+    """Unbroken stretches of years, between an issuer's first and last one, without an expected
+    metric, and how many addresses of documents for these years are at hand."""
+    metrics = _year_sets(facts, expected).select("company_id", _span().alias("span"), "reported",
+                                                 F.explode(exprs.string_array(expected)).alias("metric_name"))
+    has = F.filter("reported", lambda r: F.array_contains(r["metrics"], F.col("metric_name")))
+    gaps = metrics.select("company_id", "metric_name", F.array_sort(F.array_except("span", has["fiscal_year"])).alias("gaps"))
+    # In a sorted list, a year less its position is the same all along a stretch.
+    years = exprs.explode_rows(gaps, ["company_id", "metric_name"], "gaps", "pos", "fiscal_year").withColumn(
+        "stretch", F.col("fiscal_year") - F.col("pos"))
+    documents = filings.where((F.col("http_status") == 200) & F.col("body").isNotNull()).select(
+        "company_id", "fiscal_year", "source_url").distinct()
+    return (years.join(documents, ["company_id", "fiscal_year"], "left").groupBy("company_id", "metric_name", "stretch")
+            .agg(F.min("fiscal_year").alias("first_year"), F.max("fiscal_year").alias("last_year"),
+                 F.count_distinct("source_url").alias("n_documents")).drop("stretch"))
+
+
+# Reported totals and what they follow from: total = first - second.
+IDENTITIES = {
+    "GrossProfit": ("NetSales", "CostOfGoodsSold"),
+    "OperatingIncome": ("GrossProfit", "SGAExpenses"),
+    "StockholdersEquity": ("TotalAssets", "TotalLiabilities"),
+    "FreeCashFlow": ("OperatingCashFlow", "CapitalExpenditures"),
+}
+
+
+def check_statement_identities(preferred: DataFrame, tolerance_pct: float = schemas.DEFAULT_TOLERANCE_PCT) -> DataFrame:
+    """Totals against their parts, for periods that report all three figures."""
+    names = sorted({n for total, parts in IDENTITIES.items() for n in (total, *parts)})
+    value = lambda name: F.max(F.when(F.col("metric_name") == name, F.col("metric_value"))).alias(name)
+    periods = preferred.where(F.col("metric_name").isin(*names)).groupBy(*schemas.PERIOD_KEY).agg(*map(value, names))
+    checks = F.array(*[F.struct(F.lit(total).alias("metric_name"), F.col(total).alias("reported"), (F.col(a) - F.col(b)).alias("derived"))
+                       for total, (a, b) in IDENTITIES.items()])
+    rows = periods.select(*schemas.PERIOD_KEY, F.explode(checks).alias("c")).select(*schemas.PERIOD_KEY, "c.*")
+    return (rows.where(F.col("reported").isNotNull() & F.col("derived").isNotNull())
+            .withColumn("pct_difference", exprs.pct_difference("reported", "derived"))
+            .withColumn("flagged", F.col("pct_difference") > tolerance_pct))
+
+
+def fetch_outcomes(filings: DataFrame) -> DataFrame:
+    """Fetches with whether they failed.  The bodies are only asked whether there is one."""
+    failed = F.coalesce(F.col("http_status") != 200, F.lit(True)) | F.col("body").isNull()
+    return filings.select("raw_id", "company_id", "source_url", "retrieved_at", failed.alias("failed"))
+
+
+def plan_refetches(issuers: DataFrame, fetches: DataFrame, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
+    """What to retrieve next, from ``fetch_outcomes``: addresses whose latest fetch failed, all
+    addresses of stale issuers, and issuers without any fetch."""
+    fetches = fetches.withColumn("at", F.struct("retrieved_at", "raw_id"))
+    key = ["company_id", "source_url"]
+    latest = fetches.groupBy(*key).agg(F.max(F.struct("at", "failed")).alias("last"),
+                                       F.max(F.when(~F.col("failed"), F.col("at"))).alias("good"))
+    since = fetches.where("failed").join(latest.select(*key, "good"), key).where("good is null or at > good")
+    addresses = latest.join(since.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), key, "left")
+    age = staleness(issuers, fetches, as_of).select("company_id", "outcome")
+    reason = F.when(F.col("last.failed"), "failed").when(F.col("outcome") == "stale", "stale")
+    known = addresses.join(age, "company_id", "left").select(
+        *key, reason.alias("reason"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_failures"), F.col("good.retrieved_at").alias("last_good_fetch"))
+    never = age.where("outcome = 'never'").select(
+        "company_id", F.lit(None).cast("string").alias("source_url"), F.lit("never").alias("reason"),
+        F.lit(0).cast("bigint").alias("n_failures"), F.lit(None).cast("timestamp").alias("last_good_fetch"))
+    return known.where(F.col("reason").isNotNull()).unionByName(never)
 
 
 def flag_totals(gross_margin: DataFrame, inventory_share: DataFrame, swing: DataFrame) -> DataFrame:

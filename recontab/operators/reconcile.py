@@ -7,11 +7,14 @@ metric key) whose groups hold at most three rows.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.functions import exprs
+from recontab.operators.as_of import as_of_join
 
 
 def _value_col(method: str) -> str:
@@ -175,6 +178,42 @@ def reconcile_normalized(facts: DataFrame, scales: DataFrame, a: str = "manual",
         F.when(conflict, F.lit("unit_conflict")).otherwise(exprs.comparison_status(va, vb, tolerance_pct)).alias("status"))
 
 
+def arbitrate_sources(facts: DataFrame, scales: DataFrame, tolerance_pct: float = schemas.DEFAULT_TOLERANCE_PCT) -> DataFrame:
+    """For figures that all three methods report: which agree in base units, which one stands
+    alone against two that agree, and the value of the best-ranked method with support."""
+    norm = normalize_units(facts, scales).withColumn("metric_value", F.col("base_value"))
+    rows = method_values(norm, extra=("base_unit",)).where(" and ".join(f"has_{m}" for m in schemas.METHODS))
+    value, unit = (lambda m: F.col(_value_col(m))), (lambda m: F.col(f"base_unit_{m}"))
+
+    def agree(a: str, b: str) -> F.Column:
+        close = exprs.comparison_status(value(a), value(b), tolerance_pct).isin("match", "minor_diff")
+        return F.coalesce((unit(a) == unit(b)) & close, F.lit(False))
+
+    pairs = {pair: agree(*pair) for pair in combinations(schemas.METHODS, 2)}
+    n = sum((p.cast("int") for p in pairs.values()), F.lit(0))
+    alone = F.coalesce(*[F.when(p, next(m for m in schemas.METHODS if m not in pair)) for pair, p in pairs.items()])
+    settled = F.coalesce(*[F.when(p, pair[0]) for pair, p in pairs.items()])  # pairs are in order of rank
+    of_settled = lambda what: F.coalesce(*[F.when(F.col("settled_method") == m, what(m)) for m in schemas.METHODS])
+    return (rows.withColumn("settled_method", settled).select(
+        *schemas.METRIC_KEY, n.alias("n_agreeing_pairs"), F.when(n == 1, alone).alias("odd_method"), "settled_method",
+        of_settled(value).alias("settled_value"), of_settled(unit).alias("base_unit")))
+
+
+def replay_comparisons(log: DataFrame, valid: DataFrame) -> DataFrame:
+    """Each logged comparison with the figures that were known when it was made: per side, the
+    valid incoming row of that method with the latest retrieval up to then."""
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(f"value_source_{s}").alias("extraction_method")) for s in "ab"])
+    probes = log.select("validation_id", "status", "checked_at", *schemas.METRIC_KEY, F.explode(sides).alias("s")).select(
+        "validation_id", "status", "checked_at", *schemas.METRIC_KEY, "s.*")
+    found = as_of_join(probes, valid, schemas.FACT_KEY, "checked_at", "retrieved_at", "ingest_seq", ("metric_value", "raw_id"))
+    side = lambda s, c: F.max(F.when(F.col("side") == s, F.col(f"latest.{c}")))
+    both = found.groupBy("validation_id").agg(
+        side("a", "metric_value").alias("known_a"), side("a", "raw_id").alias("raw_id_a"), side("b", "metric_value").alias("known_b"),
+        side("b", "raw_id").alias("raw_id_b"), F.first("status").alias("status"))
+    return (both.withColumn("replayed_status", exprs.comparison_status("known_a", "known_b"))
+            .withColumn("reproduced", F.col("replayed_status") == F.col("status")))
+
+
 def status_by_sector(reconciled: DataFrame, issuers: DataFrame) -> DataFrame:
     sectors = issuers.select("company_id", "sector")
     return (reconciled.join(sectors, "company_id", "left")

@@ -65,6 +65,18 @@ def margin_trend(preferred: DataFrame, years=(2004, 2026)) -> DataFrame:
     return s.select("company_id", "fiscal_year", margin.alias("gross_margin_pct"))
 
 
+def rank_sector_peers(margins: DataFrame, issuers: DataFrame) -> DataFrame:
+    """Issuers by gross margin among those of their sector and year.  A null sector is a group
+    of its own."""
+    rows = margins.where(F.col("gross_margin_pct").isNotNull()).join(issuers.select("company_id", "sector"), "company_id")
+    peers = Window.partitionBy("sector", "fiscal_year")
+    median = F.percentile("gross_margin_pct", F.lit(0.5)).over(peers)
+    return rows.select(
+        "company_id", "fiscal_year", "sector", "gross_margin_pct", F.count(F.lit(1)).over(peers).alias("n_peers"),
+        F.rank().over(peers.orderBy(F.col("gross_margin_pct").desc())).cast("bigint").alias("rank"),
+        median.alias("sector_median_pct")).withColumn("gap_pct", F.col("gross_margin_pct") - F.col("sector_median_pct"))
+
+
 def balance_comparison(preferred: DataFrame, years=(2024, 2025)) -> DataFrame:
     return series(preferred, {"TotalAssets": "total_assets_m", "Inventory": "inventory_m"}, list(years)).select(
         "company_id", "fiscal_year", "total_assets_m", "inventory_m")

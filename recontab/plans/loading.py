@@ -22,7 +22,7 @@ from recontab import schemas
 from recontab.functions import exprs
 from recontab.operators import documents as docs_ops
 from recontab.operators import facts as fact_ops
-from recontab.operators import reconcile as rec, reports
+from recontab.operators import quality, reconcile as rec, reports
 from recontab.plans.store import Store, new_store_root
 from recontab.sources import api_documents, releases
 from recontab.sources.tables import table
@@ -215,3 +215,47 @@ def register_documents(spark: SparkSession, base: str) -> DataFrame:
     store = Store(spark, new_store_root(spark, "documents"))
     register_new_documents(store, table(spark, base, "filings"), 1)
     return store.read("fetches").select("raw_id", "content_hash", "doc_raw_id", "was_duplicate")
+
+
+def current_facts(store: Store) -> DataFrame:
+    """The stored facts with ``old_value``, the value that was loaded first.  Restated ones have
+    the value and document of their last restatement."""
+    key = list(schemas.FACT_KEY)
+    new = store.read("restated_facts").groupBy(*key).agg(
+        F.max(F.struct("run_id", "metric_value", "raw_id", "retrieved_at")).alias("new"))
+    changed = {c: F.coalesce(F.col(f"new.{c}"), F.col(c)) for c in ("metric_value", "raw_id", "retrieved_at")}
+    return store.read("facts").join(new, key, "left").withColumn("old_value", F.col("metric_value")).withColumns(changed).drop("new")
+
+
+def restate_year(store: Store, versions: DataFrame, fiscal_year: int, run_id: int) -> None:
+    """Accept the newest version of each stored fact of one year.  Only that year is read and
+    written, and facts that have their newest version already are left alone."""
+    facts = current_facts(store).where(F.col("fiscal_year") == fiscal_year).drop("old_value")
+    new = fact_ops.restate_facts(facts, versions, fiscal_year)
+    before = facts.select(*schemas.FACT_KEY, F.col("raw_id").alias("old_raw_id"), F.col("retrieved_at").alias("old_time"))
+    moved = F.col("restated") | (F.col("raw_id") != F.col("old_raw_id")) | (F.col("retrieved_at") != F.col("old_time"))
+    store.append("restated_facts", new.join(before, list(schemas.FACT_KEY)).where(moved).withColumn("run_id", F.lit(run_id)))
+
+
+def restate_fiscal_year(spark: SparkSession, base: str, fiscal_year: int = 2025) -> DataFrame:
+    """Load all facts, then accept the restated figures of one year."""
+    inputs = [table(spark, base, n) for n in ("fact_batches", "issuers", "filings")]
+    store = Store(spark, new_store_root(spark, "restated"))
+    load_candidates(store, batch_candidates(*inputs), 1)
+    restate_year(store, fact_ops.fact_versions(*inputs), fiscal_year, 2)
+    return current_facts(store).select(*schemas.FACT_KEY, "metric_value", "raw_id", "retrieved_at", "old_value").withColumn(
+        "restated", F.col("metric_value") != F.col("old_value"))
+
+
+def load_run_counts(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each load run's rows.  The incoming rows are checked and counted in one pass."""
+    store = Store(spark, new_store_root(spark, "run-counts"))
+    store.write_once("run_groups", fact_ops.run_groups(*(table(spark, base, n) for n in ("fact_batches", "issuers", "filings"))))
+    return fact_ops.load_run_counts(store.read("run_groups"))
+
+
+def plan_refetches(spark: SparkSession, base: str, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
+    """What to retrieve next.  The outcome of each fetch is stored first, so the bodies are read once."""
+    store = Store(spark, new_store_root(spark, "refetches"))
+    store.write_once("fetch_outcomes", quality.fetch_outcomes(table(spark, base, "filings")))
+    return quality.plan_refetches(table(spark, base, "issuers"), store.read("fetch_outcomes"), as_of)

@@ -117,6 +117,14 @@ def supersede_facts(spark, base):
     return fact_ops.supersede_facts(*_inputs(spark, base))
 
 
+def fact_history(spark, base):
+    return fact_ops.fact_history(fact_ops.fact_versions(*_inputs(spark, base)))
+
+
+def merge_registrations(spark, base):
+    return fact_ops.merge_registrations(loaded_facts(spark, base), issuer_identity_groups(spark, base))
+
+
 def restatements(spark, base):
     return fact_ops.restatements(*_inputs(spark, base))
 
@@ -231,6 +239,14 @@ def reconcile_normalized(spark, base):
     return rec.reconcile_normalized(loaded_facts(spark, base), table(spark, base, "unit_scales"))
 
 
+def arbitrate_sources(spark, base):
+    return rec.arbitrate_sources(loaded_facts(spark, base), table(spark, base, "unit_scales"))
+
+
+def replay_comparisons(spark, base):
+    return rec.replay_comparisons(table(spark, base, "comparison_log"), fact_ops.valid_rows(*_inputs(spark, base)))
+
+
 def status_by_sector(spark, base):
     return rec.status_by_sector(reconcile(spark, base), table(spark, base, "issuers"))
 
@@ -266,6 +282,15 @@ def missing_metrics(spark, base):
     return quality.missing_metrics(loaded_facts(spark, base), expected)
 
 
+def plan_backfill(spark, base):
+    expected = quality.expected_metrics(table(spark, base, "metric_rules"))
+    return quality.plan_backfill(loaded_facts(spark, base), table(spark, base, "filings"), expected)
+
+
+def check_statement_identities(spark, base):
+    return quality.check_statement_identities(_preferred(spark, base))
+
+
 def coverage_summary(spark, base):
     expected = quality.expected_metrics(table(spark, base, "metric_rules"))
     return quality.coverage(loaded_facts(spark, base), expected)
@@ -322,6 +347,10 @@ def margin_trend(spark, base):
     return reports.margin_trend(_preferred(spark, base))
 
 
+def rank_sector_peers(spark, base):
+    return reports.rank_sector_peers(margin_trend(spark, base), table(spark, base, "issuers"))
+
+
 def balance_comparison(spark, base):
     return reports.balance_comparison(_preferred(spark, base))
 

@@ -36,6 +36,8 @@ SCHEMAS = {
     "current_comparisons": "validation_id BIGINT, company_id BIGINT, fiscal_year INT, fiscal_period STRING, "
                            "metric_name STRING, value_source_a STRING, value_source_b STRING, value_a DOUBLE, "
                            "value_b DOUBLE, pct_difference DOUBLE, status STRING, checked_at TIMESTAMP, generation INT",
+    "restated_facts": "company_id BIGINT, fiscal_year INT, fiscal_period STRING, metric_name STRING, "
+                      "extraction_method STRING, metric_value DOUBLE, raw_id BIGINT, retrieved_at TIMESTAMP, run_id BIGINT",
     "fetches": "raw_id BIGINT, content_hash STRING, doc_raw_id BIGINT, was_duplicate BOOLEAN, run_id BIGINT",
     "text_status": "company_id BIGINT, fiscal_year INT, fiscal_period STRING, metric_name STRING, "
                    "extraction_method STRING, validation_status STRING, run_id BIGINT",
@@ -45,7 +47,8 @@ SCHEMAS = {
 }
 
 # Tables with one folder per value of a column, so that readers can skip the others.
-PARTITIONS = {"facts": "fiscal_year", "comparisons": "run_id", "current_comparisons": "generation"}
+PARTITIONS = {"facts": "fiscal_year", "comparisons": "run_id", "current_comparisons": "generation",
+              "restated_facts": "fiscal_year"}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from compare import assert_same_rows
-from recontab.plans import jobs, queries
+from recontab.plans import jobs, loading, queries
 from recontab.streaming import comparisons, documents, facts
 
 SQL_FILES = {p.stem: p for d in (Path(queries.__file__).parent / "sql", Path(facts.__file__).parent / "sql")
              for p in d.glob("*.sql")}
 ORACLES = sorted(SQL_FILES)
-MODULES = (queries, jobs, facts, documents, comparisons)
+MODULES = (queries, loading, jobs, facts, documents, comparisons)
 # Free-text columns: their wording is the query's own, so the statements leave them out.
 FREE_TEXT = {"append_validation_log": ("notes",), "error_records": ("error_message", "context_json")}
 
