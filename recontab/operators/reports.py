@@ -1,7 +1,7 @@
 """Report tables: headline figures, trends, audit lists and run history.
 
-Year spines are generated per issuer with ``sequence`` and joined to a pivot
-of preferred facts, so no issuer-by-year cross product is ever formed.
+Tables with a row for each year, reported or not, are spread out from one map of
+years per issuer, so they need no second scan and no join.
 """
 
 from __future__ import annotations
@@ -32,26 +32,19 @@ def metrics_by_year(preferred: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(F.col("fiscal_year").cast("string"), "_m"))).alias("metrics"))
 
 
-def _pivot(fy: DataFrame, metrics: dict[str, str], scale: float | None = 1000.0) -> DataFrame:
-    aggs = []
-    for metric, name in metrics.items():
-        v = F.max(F.when(F.col("metric_name") == metric, F.col("metric_value")))
-        aggs.append((v / F.lit(scale) if scale else v).alias(name))
-    return fy.where(F.col("metric_name").isin(*metrics)).groupBy("company_id", "fiscal_year").agg(*aggs)
-
-
-def year_spine(fy: DataFrame, years: list[int] | tuple[int, int]) -> DataFrame:
-    """(company_id, fiscal_year) for every issuer with a full-year fact."""
-    if isinstance(years, tuple):
-        seq = F.sequence(F.lit(years[0]), F.lit(years[1]))
-    else:
-        seq = F.array(*[F.lit(y) for y in years])
-    return fy.select("company_id").distinct().select("company_id", F.explode(seq).alias("fiscal_year"))
-
-
-def series(preferred: DataFrame, metrics: dict[str, str], years, scale: float | None = 1000.0) -> DataFrame:
-    fy = full_year(preferred)
-    return year_spine(fy, years).join(_pivot(fy, metrics, scale), ["company_id", "fiscal_year"], "left")
+def series(preferred: DataFrame, metrics: dict[str, str], years: tuple[int, int] | list[int], scale: float | None = 1000.0) -> DataFrame:
+    """The named metrics for each issuer with a full-year fact and each of ``years`` (first and last,
+    or a list), null where not reported.  An issuer's years are gathered in one map, so the facts are
+    read once."""
+    divide = (lambda v: v / F.lit(scale)) if scale else (lambda v: v)
+    values = [divide(F.max(F.when(F.col("metric_name") == m, F.col("metric_value")))).alias(name) for m, name in metrics.items()]
+    cells = full_year(preferred).groupBy("company_id", "fiscal_year").agg(*values)
+    maps = cells.groupBy("company_id").agg(F.map_from_entries(F.collect_list(F.struct(
+        "fiscal_year", F.struct(*metrics.values())))).alias("by_year"))
+    spine = F.sequence(*map(F.lit, years)) if isinstance(years, tuple) else F.array(*map(F.lit, years))
+    rows = maps.select("company_id", "by_year", F.explode(spine).alias("fiscal_year"))
+    return rows.select("company_id", "fiscal_year", *[
+        F.try_element_at("by_year", F.col("fiscal_year"))[name].alias(name) for name in metrics.values()])
 
 
 def trend_series(preferred: DataFrame, years=(2004, 2026)) -> DataFrame:

@@ -1,25 +1,24 @@
 """PDF statement text: ligature repair, statement lines, amounts and rows.
 
-Repair works on whole word tokens.  The text is split into alternating word
-and gap tokens (joining them gives the text back), each ASCII-letter word is
-looked up in the dictionary and the tokens are joined again.  With a small
-dictionary the lookup is a literal map inside one higher-order function per
-document: no shuffle at all.  A dictionary too large for a literal is joined
-to the exploded tokens instead and the text is reassembled by position.
+Repair works on whole words of ASCII letters.  The dictionary is compiled to one regular
+expression that finds only damaged words, so the rest of the text is never looked up, and
+there is no shuffle.  A dictionary too large for that is joined with the distinct words of all
+texts instead, and each text is put together again from its tokens.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+import json
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.functions import exprs
-from recontab.sources.tables import RULE_TABLE_MAX_ROWS, setting_rows, fits, spread
+from recontab.sources.tables import RULE_TABLE_MAX_ROWS, broadcast_if_small, fits, setting_rows, spread
 
-LITERAL_DICTIONARY_MAX = 2_000
+LITERAL_DICTIONARY_MAX = 20_000
 
 
 def pdf_corpus(filings: DataFrame) -> DataFrame:
@@ -49,26 +48,54 @@ def _correct(token: Column, exact: Column, fallback: Column, guarded: Column) ->
                     (use_exact | use_fallback).alias("hit"))
 
 
-def _literal_fixes(text: Column, fixes: dict[str, str], guards: list[str]) -> Column:
-    if not fixes:
-        return F.transform(tokens(text), lambda t: F.struct(t.alias("original"), t.alias("corrected"),
-                                                           F.lit(False).alias("hit")))
-    table = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in sorted(fixes.items())))
-    guard = exprs.string_array(guards)
-
-    def look_up(t: Column) -> Column:
-        candidate = t.rlike(schemas.REPAIRABLE_TOKEN)
-        lower = F.lower(t)
-        return F.struct(t.alias("t"),
-                        F.when(candidate, F.try_element_at(table, t)).alias("exact"),
-                        F.when(candidate, F.try_element_at(table, lower)).alias("fallback"),
-                        F.when(candidate, F.array_contains(guard, lower)).alias("guarded"))
-
-    def fix(x: Column) -> Column:
-        return _correct(x["t"], x["exact"], x["fallback"], F.coalesce(x["guarded"], F.lit(False)))
-
-    # Each token is looked up once; the decision then reads the looked-up fields.
-    return F.transform(F.transform(tokens(text), look_up), fix)
+def _below(node: dict) -> str:
+    """The regular expression of all endings below a node of a prefix tree."""
+    branches = [char + _below(child) for char, child in sorted(node.items()) if char]
+    if not branches:
+        return ""
+    ending = branches[0] if len(branches) == 1 and "" not in node else f"(?:{'|'.join(branches)})"
+    return ending + "?" * ("" in node)
+
+
+def damaged_words_pattern(fixes: dict[str, str], guards: list[str]) -> str | None:
+    """One expression that matches exactly the words to be repaired.  The words form a prefix tree,
+    so an undamaged word is left at its first letter that no entry shares, however many entries
+    there are.  Lower-case entries that aren't guarded match in any case."""
+    tree: dict = {}
+    for word in fixes:
+        if not re.fullmatch("[A-Za-z]+", word):
+            continue  # no token reads like this
+        any_case = word == word.lower() and word not in guards
+        node = tree
+        for char in word:
+            node = node.setdefault(f"[{char}{char.upper()}]" if any_case else char, {})
+        node[""] = {}
+    return f"(?<!{schemas.WORD_CHARACTER}){_below(tree)}(?!{schemas.WORD_CHARACTER})" if tree else None
+
+
+def _literal_repair(corpus: DataFrame, fixes: dict[str, str], guards: list[str]) -> DataFrame:
+    """``corpus`` with its damaged words found by one expression and replaced in place.  The
+    dictionary is a constant, in parts by the first two letters, and only damaged words are
+    looked up in it."""
+    pattern = damaged_words_pattern(fixes, guards)
+    if pattern is None:
+        return corpus.withColumn("fixes", F.array().cast(_FIXES)).withColumn("repaired_text", F.col("body"))
+    parts: dict[str, dict] = {}
+    for word, repaired in fixes.items():
+        parts.setdefault(word[:2].lower(), {})[word] = repaired
+    table = F.from_json(F.lit(json.dumps(parts)), "map<string,map<string,string>>")
+
+    def fix(word: Column) -> Column:
+        part = F.try_element_at(table, F.lower(F.substring(word, 1, 2)))
+        return _correct(word, F.try_element_at(part, word), F.try_element_at(part, F.lower(word)), F.lit(False))
+
+    found = corpus.withColumn("fixes", F.transform(F.regexp_extract_all("body", F.lit(pattern), 0), fix))
+    between = F.split("body", pattern, -1)
+    text = F.zip_with(between, F.col("fixes.corrected"), lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
+    return found.withColumn("repaired_text", F.array_join(text, ""))
+
+
+_FIXES = "array<struct<original:string,corrected:string,hit:boolean>>"
 
 
 def _joined_fixes(corpus: DataFrame, fixes: DataFrame, guards: DataFrame) -> DataFrame:
@@ -87,7 +114,8 @@ def _joined_fixes(corpus: DataFrame, fixes: DataFrame, guards: DataFrame) -> Dat
         F.map_from_entries(F.collect_list(F.struct(F.col("_pos").cast("int"), "_f"))).alias("_hits"))
     unchanged = lambda t: F.struct(t.alias("original"), t.alias("corrected"), F.lit(False).alias("hit"))
     fixed = F.transform(tokens("body"), lambda t, i: F.coalesce(F.try_element_at("_hits", i), unchanged(t)))
-    return corpus.join(per_doc, "raw_id", "left").withColumn("fixes", fixed).drop("_hits")
+    return (corpus.join(per_doc, "raw_id", "left").withColumn("fixes", fixed).drop("_hits")
+            .withColumn("repaired_text", F.array_join(F.transform("fixes", lambda x: x["corrected"]), "")))
 
 
 def repair_rules(fixes: DataFrame, guards: DataFrame) -> tuple[dict, list] | None:
@@ -99,15 +127,10 @@ def repair_rules(fixes: DataFrame, guards: DataFrame) -> tuple[dict, list] | Non
 
 
 def repaired_corpus(filings: DataFrame, fixes: DataFrame, guards: DataFrame) -> DataFrame:
-    """PDF documents with ``fixes`` (every token as original, corrected, hit)
-    and ``repaired_text``."""
-    corpus = pdf_corpus(filings)
-    rules = repair_rules(fixes, guards)
-    if rules is not None:
-        out = corpus.withColumn("fixes", _literal_fixes(F.col("body"), *rules))
-    else:
-        out = _joined_fixes(corpus, fixes, guards)
-    return out.withColumn("repaired_text", F.array_join(F.transform("fixes", lambda x: x["corrected"]), ""))
+    """PDF documents with ``repaired_text`` and ``fixes``, which holds each replaced word (``hit``) as
+    original and corrected, in text order."""
+    corpus, rules = pdf_corpus(filings), repair_rules(fixes, guards)
+    return _joined_fixes(corpus, fixes, guards) if rules is None else _literal_repair(corpus, *rules)
 
 
 def repair_corpus(repaired: DataFrame) -> DataFrame:
@@ -187,11 +210,24 @@ def extract_amounts(lines: DataFrame) -> DataFrame:
                            amount_value(F.col("token")).alias("amount"))
 
 
+def _has_layout() -> Column:
+    return (F.col("_n") == 2) | (F.col("_n") >= 4)
+
+
+def _counted_amounts(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_a", _amount_tokens(F.col("rest"))).withColumn("_n", F.size("_a"))
+
+
+def unread_statement_lines(lines: DataFrame) -> DataFrame:
+    """Statement lines whose number of amounts fits no layout, with that number."""
+    return _counted_amounts(lines).where(~_has_layout()).select(
+        "raw_id", "company_id", "line_no", "label", F.col("_n").alias("n_amounts"))
+
+
 def extract_statement_rows(lines: DataFrame) -> DataFrame:
     """Current and prior values by layout: exactly two amounts are (current,
     prior); four or more end in (current, prior); other counts give no row."""
-    rows = lines.withColumn("_a", _amount_tokens(F.col("rest"))).withColumn("_n", F.size("_a"))
-    rows = rows.where((F.col("_n") == 2) | (F.col("_n") >= 4))
+    rows = _counted_amounts(lines).where(_has_layout())
     # Only the two chosen tokens are parsed, as plain expressions.
     current = F.when(F.col("_n") == 2, F.get("_a", 0)).otherwise(F.try_element_at("_a", F.lit(-2)))
     prior = F.when(F.col("_n") == 2, F.get("_a", 1)).otherwise(F.try_element_at("_a", F.lit(-1)))
@@ -201,10 +237,9 @@ def extract_statement_rows(lines: DataFrame) -> DataFrame:
 
 def canonicalize_labels(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Printed label -> metric name by exact match; unknown labels dropped."""
-    from recontab.sources.tables import broadcast_if_small
     names = broadcast_if_small(aliases.select("label", "metric_name"))
     return rows.join(names, "label", "inner").select(
-        "raw_id", "company_id", "fiscal_year", "line_no", "metric_name", "current_value", "prior_value")
+        "raw_id", "company_id", "fiscal_year", "line_no", "label", "metric_name", "current_value", "prior_value")
 
 
 def unpivot_periods(rows: DataFrame) -> DataFrame:
@@ -222,29 +257,37 @@ def unpivot_periods(rows: DataFrame) -> DataFrame:
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
 
-def ascii_words(docs: DataFrame, text: str = "body") -> DataFrame:
-    """Lower-cased all-ASCII-letter word tokens, one row per occurrence."""
-    w = exprs.explode_rows(docs, [], F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0), "_p", "_w")
-    return w.where(F.col("_w").rlike(schemas.REPAIRABLE_TOKEN)).select(F.lower("_w").alias("word"))
+def ascii_words(docs: DataFrame, *keep: str, text: str = "body") -> DataFrame:
+    """Lower-cased all-ASCII-letter word tokens, one row per occurrence, with the ``keep`` columns."""
+    w = exprs.explode_rows(docs, keep, F.regexp_extract_all(F.col(text), F.lit(WORD_PATTERN), 0), "_p", "_w")
+    return w.where(F.col("_w").rlike(schemas.REPAIRABLE_TOKEN)).select(*keep, F.lower("_w").alias("word"))
 
 
 def infer_corrections(filings: DataFrame, ligatures=schemas.LIGATURES) -> DataFrame:
-    """Propose repairs for unknown PDF words: insert each ligature at each
-    position and keep words with exactly one candidate in the vocabulary of
-    the HTML filings."""
-    bodies = filings.where(F.col("body").isNotNull())
-    vocab = ascii_words(bodies.where(F.col("source_type") == "sec_10k_htm")).distinct()
-    pdf = ascii_words(bodies.where(F.col("source_type").endswith("pdf")))
-    counts = pdf.groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences"))
-    unknown = counts.join(vocab, "word", "left_anti")
-    ligs = exprs.string_array(ligatures)
-    w = F.col("word")
-    cands = F.flatten(F.transform(F.sequence(F.lit(0), F.length(w)), lambda i: F.transform(
-        ligs, lambda lig: F.concat(w.substr(F.lit(1), i), lig, w.substr(i + 1, F.length(w))))))
-    pairs = exprs.explode_rows(unknown, ["word"], F.array_distinct(cands), "_p", "candidate").drop("_p")
-    known = pairs.join(vocab.select(F.col("word").alias("candidate")), "candidate", "inner")
-    one = known.groupBy("word").agg(F.count(F.lit(1)).alias("_n"), F.min("candidate").alias("repaired")).where("_n = 1")
-    return one.join(counts, "word", "inner").select(F.col("word").alias("damaged"), "repaired", "n_occurrences")
+    """Propose repairs for PDF words that the HTML filings don't have: a word of these that
+    loses one ligature to give the damaged word, if there is exactly one.
+
+    Known words are indexed under every form that the loss of a ligature leaves, so unknown
+    words aren't tried with each ligature in each place.  All forms meet in one aggregate, and
+    the text is read once."""
+    html = F.col("source_type") == "sec_10k_htm"
+    docs = filings.where(F.col("body").isNotNull() & (html | F.col("source_type").endswith("pdf")))
+    words = ascii_words(docs.select("body", html.alias("known")), "known").groupBy("word").agg(
+        F.max("known").alias("known"), F.count_if(~F.col("known")).alias("n"))
+    w, none = F.col("word"), F.lit(None).cast("string")
+    without = lambda lig: lambda i: F.when(w.substr(i, F.lit(len(lig))) == lig,
+                                           F.concat(w.substr(F.lit(1), i - 1), w.substr(i + len(lig), F.length(w))))
+    places = F.sequence(F.lit(1), F.length(w))
+    losses = F.array_distinct(F.array_compact(F.concat(*[F.transform(places, without(lig)) for lig in ligatures])))
+    lossy = F.col("known") & w.rlike("|".join(ligatures))
+    damaged = F.transform(losses, lambda form: F.struct(form.alias("form"), w.alias("repaired"), F.lit(0).cast("bigint").alias("n"),
+                                                       F.lit(False).alias("known")))
+    own = F.array(F.struct(w.alias("form"), none.alias("repaired"), "n", "known"))
+    forms = exprs.explode_rows(words, [], F.when(lossy, F.concat(own, damaged)).otherwise(own), "_p", "_f").select("_f.*")
+    met = forms.groupBy("form").agg(F.max("known").alias("known"), F.sum("n").alias("n_occurrences"),
+                                    F.min("repaired").alias("repaired"), F.max("repaired").alias("other"))
+    return met.where("not known and n_occurrences > 0 and repaired = other").select(
+        F.col("form").alias("damaged"), "repaired", "n_occurrences")
 
 
 def candidate_statement_lines(repaired: DataFrame) -> DataFrame:
@@ -299,3 +342,48 @@ def learn_label_aliases(repaired: DataFrame, facts: DataFrame, aliases: DataFram
     return out.select("label", "metric_name", "n_lines", "n_agreeing", "share", "known_metric",
                       ((F.col("share") >= min_share) & (F.col("n_agreeing") >= min_lines)).alias("proposed"),
                       F.col("known_metric").isNull().alias("is_new_label"))
+
+
+def learned_labels(learned: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The label table with proposed new labels after the present ones, longest first.  A label that
+    is proposed for several metrics denotes the one that most lines agree with."""
+    best = F.max(F.struct("n_agreeing", F.col("metric_name"))).alias("best")
+    new = learned.where("proposed and is_new_label").groupBy("label").agg(best).select("label", F.col("best.metric_name").alias("metric_name"))
+    rows = sorted(setting_rows(new), key=lambda r: (-len(r["label"]), r["label"].encode()))
+    last = max((r["position"] for r in setting_rows(aliases.select("position"))), default=0)
+    added = [(last + k, r["label"], r["metric_name"]) for k, r in enumerate(rows, 1)]
+    return aliases.select(F.col("position").cast("int"), "label", "metric_name").unionByName(
+        aliases.sparkSession.createDataFrame(added, "position INT, label STRING, metric_name STRING"))
+
+
+def compare_amended_filings(figures: DataFrame, documents: DataFrame) -> DataFrame:
+    """Figures that a new text of a filing changed.  ``figures`` are its statement rows with metric
+    names, ``documents`` all first-seen texts that have any.  An address has one row per new text, so
+    the windows over it stay small."""
+    version = Window.partitionBy("company_id", "source_url").orderBy("retrieved_at", "raw_id")
+    pairs = documents.select("raw_id", "company_id", "source_url", F.lag("raw_id").over(version).alias("previous_raw_id")).where(
+        "previous_raw_id is not null")
+    first = figures.groupBy("raw_id", "metric_name").agg(F.min(F.struct("line_no", "current_value", "prior_value")).alias("f"))
+    years = F.array(F.struct(F.lit("current").alias("column_year"), F.col("f.current_value").alias("value")),
+                    F.struct(F.lit("prior").alias("column_year"), F.col("f.prior_value").alias("value")))
+    values = first.select("raw_id", "metric_name", F.explode(years).alias("y")).select("raw_id", "metric_name", "y.*")
+    new = pairs.join(values, "raw_id").withColumn("is_new", F.lit(True))
+    old = pairs.join(values.withColumnRenamed("raw_id", "previous_raw_id"), "previous_raw_id").withColumn("is_new", F.lit(False))
+    side = lambda is_new: F.max(F.when(F.col("is_new") == is_new, F.struct("value")))
+    both = new.unionByName(old).groupBy("raw_id", "metric_name", "column_year", "company_id", "source_url", "previous_raw_id").agg(
+        side(False).alias("old"), side(True).alias("new"))
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "raw_id", "metric_name", "column_year", "company_id", "source_url", "previous_raw_id", F.col("old.value").alias("old_value"),
+        F.col("new.value").alias("new_value"), exprs.pct_difference("old.value", "new.value").alias("pct_difference"))
+
+
+def compare_rebuilt(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Full-year figures read from the documents again, against the stored ones of the same methods."""
+    key = ["company_id", "fiscal_year", "metric_name", "extraction_method"]
+    first = rebuilt.groupBy(*key).agg(F.min(F.struct("raw_id", "line_no", "metric_value")).alias("new")).select(
+        *key, F.col("new.metric_value").alias("rebuilt_value"), F.col("new.raw_id").alias("rebuilt_raw_id"))
+    old = stored.where((F.col("fiscal_period") == "FY") & F.col("extraction_method").isin("xbrl_api", "pdf_table")).select(
+        *key, F.col("metric_value").alias("stored_value"), F.col("raw_id").alias("stored_raw_id"))
+    change = (F.when(F.col("stored_value").isNull(), "added").when(F.col("rebuilt_value").isNull(), "missing")
+              .when(F.col("stored_value") == F.col("rebuilt_value"), "same").otherwise("changed"))
+    return first.join(old, key, "full").select(*key, "stored_value", "rebuilt_value", "stored_raw_id", "rebuilt_raw_id", change.alias("change"))

@@ -29,7 +29,7 @@ from recontab.operators import quality, reconcile as rec, reports, text as text_
 from recontab.plans.loading import (api_candidates, append_new_facts, batch_candidates, load_candidates, log_comparisons,
                                     log_rows, register_new_documents, release_candidates)
 from recontab.plans.store import Store, new_store_root
-from recontab.sources import csv_files
+from recontab.sources import api_documents, csv_files, releases
 from recontab.sources.tables import setting_rows, table
 
 # Spark's JSON default keeps milliseconds only; retrieval times carry microseconds.
@@ -145,6 +145,68 @@ def hand_over_wide_rows(store: Store, rows: DataFrame, run_id: int) -> DataFrame
     return csv_files.scan_wide_csv(store.spark, path)
 
 
+ERROR_COLUMNS = ("stage", "source_table", "record_id", "line_no", "error_type", "company_id", "error_message")
+
+
+def collect_errors_job(spark: SparkSession, base: str, store: Store, run_id: int = 1) -> DataFrame:
+    """Every failed fetch, unreadable line or document and rejected fact row, in the error table."""
+    filings, release_rows, aliases = (table(spark, base, n) for n in ("filings", "release_rows", "label_aliases"))
+
+    def errors(rows: DataFrame, stage: str, source: str, record: str, message: F.Column, kind: F.Column,
+               company: str | None = "company_id", line: str | None = None) -> DataFrame:
+        null = F.lit(None)
+        return rows.select(
+            F.lit(stage).alias("stage"), F.lit(source).alias("source_table"), F.col(record).alias("record_id"),
+            (F.col(line) if line else null).cast("int").alias("line_no"), kind.alias("error_type"),
+            (F.col(company) if company else null).cast("bigint").alias("company_id"), message.alias("error_message"))
+
+    failed = filings.where(F.coalesce(F.col("http_status") != 200, F.lit(True)) | F.col("body").isNull())
+    status = F.concat(F.lit("status "), F.coalesce(F.col("http_status").cast("string"), F.lit("unknown")),
+                      F.when(F.col("body").isNull(), ", no text").otherwise(""))
+    repaired = text_ops.repaired_corpus(filings, table(spark, base, "ligature_fixes"), table(spark, base, "guard_words"))
+    lines = text_ops.unread_statement_lines(text_ops.select_statement_lines(repaired, text_ops.label_list(aliases)))
+    amounts = F.format_string("'%s' with %d amounts fits no column layout", "label", "n_amounts")
+    cells = F.concat(F.lit("unreadable cells: "), F.array_join("failing_columns", ", "))
+    rejected = fact_ops.error_records(table(spark, base, "fact_batches"), table(spark, base, "issuers"), filings)
+    parse = F.lit("ParseError")
+    for found in (errors(failed, "retrieval", "filings", "raw_id", status, F.lit("HTTPError")),
+                  errors(releases.quarantined_lines(release_rows), "parsing", "release_rows", "line_id", cells, parse, None),
+                  errors(lines, "parsing", "filings", "raw_id", amounts, parse, line="line_no"),
+                  errors(api_documents.unreadable_documents(filings), "parsing", "filings", "raw_id",
+                         F.lit("no object with a fiscal year and facts"), parse),
+                  errors(rejected, "validation", "fact_batches", "ingest_seq", F.col("error_message"), F.col("error_type"))):
+        store.append("errors", found.withColumn("run_id", F.lit(run_id)))
+    return _for_run(store.read("errors"), run_id).select(*ERROR_COLUMNS)
+
+
+def collect_errors(spark: SparkSession, base: str) -> DataFrame:
+    return collect_errors_job(spark, base, Store(spark, new_store_root(spark, "errors")))
+
+
+def extract_with_learned_rules_job(spark: SparkSession, base: str, store: Store) -> DataFrame:
+    """Statement rows that are gained by repairs and labels which the corpus itself teaches.  The
+    extended rule tables are stored, and the given ones stay as they are."""
+    filings, fixes, guards, aliases = (table(spark, base, n) for n in ("filings", "ligature_fixes", "guard_words", "label_aliases"))
+    inputs = (table(spark, base, "fact_batches"), table(spark, base, "issuers"), filings)
+    inferred = text_ops.infer_corrections(filings).select("damaged", "repaired").join(fixes, "damaged", "left_anti")
+    store.write_once("ligature_fixes", fixes.select("damaged", "repaired").unionByName(inferred))
+    repaired = text_ops.repaired_corpus(filings, store.read("ligature_fixes"), guards)
+    learned = text_ops.learn_label_aliases(repaired, fact_ops.load_facts(*inputs), aliases)
+    store.write_once("label_aliases", text_ops.learned_labels(learned, aliases))
+
+    def rows(text: DataFrame, labels: DataFrame) -> DataFrame:
+        lines = text_ops.select_statement_lines(text, text_ops.label_list(labels))
+        return text_ops.canonicalize_labels(text_ops.extract_statement_rows(lines), labels)
+
+    before = rows(text_ops.repaired_corpus(filings, fixes, guards), aliases).select("raw_id", "line_no")
+    return rows(repaired, store.read("label_aliases")).join(before, ["raw_id", "line_no"], "left_anti").select(
+        "raw_id", "line_no", "label", "metric_name", "current_value", "prior_value")
+
+
+def extract_with_learned_rules(spark: SparkSession, base: str) -> DataFrame:
+    return extract_with_learned_rules_job(spark, base, Store(spark, new_store_root(spark, "learned-rules")))
+
+
 TEXT_COLUMNS = ("company_id", "fiscal_year", "metric_name", "pdf_value", "manual_value", "pct_difference", "status")
 
 
@@ -242,22 +304,21 @@ def stored_load(spark: SparkSession, base: str, store: Store) -> DataFrame:
     return store.read("loaded_facts")
 
 
+def raised_flags(spark: SparkSession, base: str, facts: DataFrame, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
+    """The flags of all checks on stored facts."""
+    issuers, filings, rules = (table(spark, base, n) for n in ("issuers", "filings", "metric_rules"))
+    preferred = rec.preferred_facts(facts)
+    part_whole = {r["check_name"]: quality.check_part_whole(preferred, r["metric_name"], r["whole_metric"])
+                  for r in setting_rows(rules.where(F.col("check_name").isNotNull()))}
+    return quality.quality_flags(quality.staleness(issuers, filings, as_of), part_whole, quality.check_yoy_swing(facts),
+                                 quality.missing_metrics(facts, quality.expected_metrics(rules)),
+                                 quality.check_value_ranges(facts, rules))
+
+
 def quality_review_job(spark: SparkSession, base: str, store: Store, as_of: str = schemas.DEFAULT_AS_OF,
                        facts: DataFrame | None = None) -> DataFrame:
     """All flags for one as-of time, written with per-check totals."""
-    issuers, filings = table(spark, base, "issuers"), table(spark, base, "filings")
-    rules = table(spark, base, "metric_rules")
-    if facts is None:
-        facts = stored_load(spark, base, store)
-    preferred = rec.preferred_facts(facts)
-    part_whole = {}
-    for r in setting_rows(rules.where(F.col("check_name").isNotNull())
-                          .select("check_name", "metric_name", "whole_metric")):
-        part_whole[r["check_name"]] = quality.check_part_whole(preferred, r["metric_name"], r["whole_metric"])
-    flags = quality.quality_flags(quality.staleness(issuers, filings, as_of), part_whole,
-                                  quality.check_yoy_swing(facts),
-                                  quality.missing_metrics(facts, quality.expected_metrics(rules)),
-                                  quality.check_value_ranges(facts, rules))
+    flags = raised_flags(spark, base, stored_load(spark, base, store) if facts is None else facts, as_of)
     tag = exprs.utc_text(exprs.ts_literal(as_of), "yyyyMMdd'T'HHmmss")
     as_of_tag = spark.range(1).select(tag).collect()[0][0]
     store.write_once(f"flags/as_of={as_of_tag}", flags)
@@ -267,6 +328,17 @@ def quality_review_job(spark: SparkSession, base: str, store: Store, as_of: str
     return written.select(*FLAG_COLUMNS)
 
 
+def flag_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return quality.flag_rollup(quality_review(spark, base))
+
+
+def flag_totals(spark: SparkSession, base: str) -> DataFrame:
+    facts = stored_load(spark, base, Store(spark, new_store_root(spark, "flag-totals")))
+    preferred = rec.preferred_facts(facts)
+    return quality.flag_totals(quality.check_gross_margin(preferred), quality.check_inventory_share(preferred),
+                               quality.check_yoy_swing(facts))
+
+
 def quality_review(spark: SparkSession, base: str) -> DataFrame:
     return quality_review_job(spark, base, Store(spark, new_store_root(spark, "quality")))
 

@@ -9,6 +9,7 @@ streaming loads in :mod:`recontab.streaming`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recontab import schemas
 from recontab.operators import documents as docs_ops
@@ -192,6 +193,23 @@ def extracted_facts(spark, base):
     return text_ops.unpivot_periods(_canonical(spark, base))
 
 
+def compare_amended_filings(spark, base):
+    filings = table(spark, base, "filings")
+    first = docs_ops.register_documents(docs_ops.hashed_fetches(filings)).where(
+        ~F.col("was_duplicate") & (F.col("content_hash") != F.sha2(F.lit(""), 256)))
+    pdf = filings.where(F.col("source_type").endswith("pdf")).select("raw_id")
+    return text_ops.compare_amended_filings(_canonical(spark, base), first.join(pdf, "raw_id", "left_semi"))
+
+
+def reprocess_documents(spark, base):
+    known = table(spark, base, "issuers").select("company_id").distinct()
+    columns = ("company_id", "fiscal_year", "metric_name", "extraction_method", "metric_value", "raw_id")
+    rebuilt = extracted_facts(spark, base).select(*columns, "line_no").unionByName(
+        facts_from_map(spark, base).select(*columns), allowMissingColumns=True)
+    return text_ops.compare_rebuilt(rebuilt.where("metric_value is not null").join(known, "company_id", "left_semi"),
+                                    loaded_facts(spark, base))
+
+
 def infer_corrections(spark, base):
     return text_ops.infer_corrections(table(spark, base, "filings"))
 
@@ -296,12 +314,6 @@ def coverage_summary(spark, base):
     return quality.coverage(loaded_facts(spark, base), expected)
 
 
-def flag_totals(spark, base):
-    preferred = _preferred(spark, base)
-    return quality.flag_totals(quality.check_gross_margin(preferred), quality.check_inventory_share(preferred),
-                               quality.check_yoy_swing(loaded_facts(spark, base)))
-
-
 def check_value_ranges(spark, base):
     return quality.check_value_ranges(loaded_facts(spark, base), table(spark, base, "metric_rules"))
 
@@ -310,25 +322,6 @@ def mark_stale_facts(spark, base):
     return quality.mark_stale_facts(propagate_status(spark, base), staleness(spark, base))
 
 
-def quality_flags(spark, base, as_of: str = schemas.DEFAULT_AS_OF):
-    """All raised flags for one as-of time (the quality review's table)."""
-    issuers, filings = table(spark, base, "issuers"), table(spark, base, "filings")
-    facts = loaded_facts(spark, base)
-    preferred = rec.preferred_facts(facts)
-    rules = table(spark, base, "metric_rules")
-    return quality.quality_flags(
-        quality.staleness(issuers, filings, as_of),
-        {"gross_margin": quality.check_gross_margin(preferred),
-         "inventory_share": quality.check_inventory_share(preferred)},
-        quality.check_yoy_swing(facts),
-        quality.missing_metrics(facts, quality.expected_metrics(rules)),
-        quality.check_value_ranges(facts, rules))
-
-
-def flag_rollup(spark, base):
-    return quality.flag_rollup(quality_flags(spark, base))
-
-
 # Reports -------------------------------------------------------------------
 
 def metrics_by_year(spark, base):

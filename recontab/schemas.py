@@ -47,6 +47,7 @@ FACT_COLUMNS = (
 # text between tokens is kept as gap tokens so that joining all tokens gives
 # the text back unchanged.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
 REPAIRABLE_TOKEN = r"^[A-Za-z]+$"
 
 # White space as Python's str.isspace() defines it: ASCII controls 9-13 and

@@ -18,6 +18,15 @@ def _is_number(value) -> F.Column:
     return F.schema_of_variant(value).rlike(JSON_NUMBER_TYPES)
 
 
+def unreadable_documents(filings: DataFrame) -> DataFrame:
+    """Retrieved API documents that aren't an object with a fiscal year and a facts object."""
+    api = filings.where((F.col("source_type") == API_SOURCE_TYPE) & (F.col("http_status") == 200) & F.col("body").isNotNull())
+    parsed = api.select("raw_id", "company_id", F.try_parse_json("body").alias("_v"))
+    year = F.try_variant_get("_v", "$.fiscal_year", "variant")
+    facts = F.try_variant_get("_v", "$.facts", "map<string,variant>")
+    return parsed.where(~F.coalesce(_is_number(year) & facts.isNotNull(), F.lit(False))).select("raw_id", "company_id")
+
+
 def facts_from_map(filings: DataFrame, rules: DataFrame) -> DataFrame:
     """One xbrl_api fact per numeric entry of each API document's facts
     object.  Bodies are parsed into the VARIANT type, which keeps each value's

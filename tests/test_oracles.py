@@ -15,7 +15,8 @@ SQL_FILES = {p.stem: p for d in (Path(queries.__file__).parent / "sql", Path(fac
 ORACLES = sorted(SQL_FILES)
 MODULES = (queries, loading, jobs, facts, documents, comparisons)
 # Free-text columns: their wording is the query's own, so the statements leave them out.
-FREE_TEXT = {"append_validation_log": ("notes",), "error_records": ("error_message", "context_json")}
+FREE_TEXT = {"append_validation_log": ("notes",), "error_records": ("error_message", "context_json"),
+             "collect_errors": ("error_message",)}
 
 
 @pytest.mark.parametrize("name", ORACLES)
