@@ -14,6 +14,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,6 +28,7 @@ from recontab.plans.store import new_store_root
 FILE_BYTES = 8 << 20  # of records in one archive file, before compression
 CHUNK_BYTES = 1 << 16  # of one transfer chunk
 REVISIT_BYTES = 1000  # smaller payloads are always stored
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # the standard's name for such revisits
 
 _CHUNKED = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _LENGTH = re.compile(rb"\r\nContent-Length: *(\d+)", re.I)
@@ -74,16 +76,20 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     written files with their number of pages.
 
     Null html is an empty payload.  Of equal payloads of REVISIT_BYTES or more,
-    the largest page_id's is stored, also each time that its row is repeated."""
+    the largest page_id's is stored, also each time that its row is repeated.  Columns besides
+    these three are not read, and an empty table gives no archive.  All records carry the time at
+    which the archives were begun."""
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit("")).cast("binary")
     payloads = pages.select(F.col("page_id").cast("long"), F.regexp_replace("url", r"\s", "%20").alias("url"),
                             html.alias("html")).withColumn("digest", F.sha1("html"))
-    kept = (pages.select(F.col("page_id").cast("long"), html.alias("html"))
+    kept = (pages.select(F.col("page_id").cast("long"), F.regexp_replace("url", r"\s", "%20").alias("url"), html.alias("html"))
             .where(F.octet_length("html") >= REVISIT_BYTES).groupBy(F.sha1("html").alias("digest"))
-            .agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
+            .agg(F.max("page_id").alias("kept"), F.max(F.struct("page_id", "url"))["url"].alias("kept_url"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"))
     again = F.col("kept").isNotNull() & ~F.col("kept").eqNullSafe(F.col("page_id"))
     rows = payloads.join(kept, "digest", "left").select(
-        "page_id", "url", "digest", F.when(again, F.col("kept")).alias("refers_to"),
+        "page_id", "url", "digest", F.when(again, F.col("kept")).alias("refers_to"), F.when(again, F.col("kept_url")).alias("kept_url"),
         F.octet_length("html").alias("length"), F.when(~again, F.col("html")).alias("html"))
 
     def write(batches):
@@ -100,12 +106,13 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
         count = 0
         for batch in batches:
-            for page_id, url, digest, refers_to, length, html in zip(*(c.to_pylist() for c in batch.columns)):
+            for page_id, url, digest, refers_to, kept_url, length, html in zip(*(c.to_pylist() for c in batch.columns)):
                 origin = f"<urn:page:{page_id}:{part}-{count}>"
                 count += 1
                 about = {"WARC-Page-ID": page_id, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{digest}"}
                 if html is None:
-                    kind = {"WARC-Type": "revisit", "WARC-Refers-To-Page-ID": refers_to}
+                    kind = {"WARC-Type": "revisit", "WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To-Target-URI": kept_url,
+                            "WARC-Refers-To-Date": date, "WARC-Refers-To-Page-ID": refers_to}
                     block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % length
                 else:
                     kind, block = {"WARC-Type": "response"}, _CHUNKED + chunked(html)
@@ -113,9 +120,11 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
                 while True:
                     piece = block[at:at + room]
                     at += len(piece)
-                    fields = (kind | {"WARC-Record-ID": origin} | about if number == 1 else
+                    fields = (kind | {"WARC-Record-ID": origin, "Content-Type": "application/http;msgtype=response"} | about
+                              if number == 1 else
                               {"WARC-Type": "continuation", "WARC-Record-ID": f"{origin[:-1]}:{number}>",
-                               "WARC-Segment-Origin-ID": origin})
+                               "WARC-Segment-Origin-ID": origin, "WARC-Target-URI": url})
+                    fields["WARC-Date"] = date
                     if number > 1 or at < len(block):
                         fields["WARC-Segment-Number"] = number
                     if number > 1 and at == len(block):

@@ -1,10 +1,11 @@
 """Benchmark passages in documents, found by winnowed fingerprints.
 
 Of every six consecutive five-word hashes the smallest is kept, so any ten words
-that a document shares with a benchmark item share a kept hash.  Fingerprints
-carry the hashes of the words around them.  A matching pair is extended over
-these, which decides every ten-word window through the match without going back
-to the texts.  Items of fewer than ten words are matched as a whole.
+that a document shares with a benchmark item share a kept hash at the same place in them.
+Fingerprints are joined by all ten words and this place, so a phrase of fewer words, however
+common, pairs no document with an item.  They carry the hashes of the words around
+them, and a matching pair is extended over these, which decides every ten-word window through
+the match without going back to the texts.  Items of fewer than ten words are matched as a whole.
 
 Most fingerprints of documents match nothing.  A bitmap of fixed size, made from
 the benchmark's fingerprints, leaves these out before the shuffle.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from recontab.llm.bitmaps import bitmap, may_have
 from recontab.llm.storage import stored, table
-from recontab.llm.words import ALPHANUMERIC, runs, text_words
+from recontab.llm.words import ALPHANUMERIC, mix, runs, text_words
 
 WINDOW = 10
 GRAM = 5
@@ -61,16 +62,16 @@ def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, known:
                     hashes = runs(words.hashes, n)
                     inside = text_of[:len(hashes)] == text_of[n - 1:] if len(hashes) else np.zeros(0, bool)
                     if whole:
-                        at = np.flatnonzero(inside & (counts[text_of[:len(hashes)]] == n) if short_lengths is None
-                                            else inside)
-                        hashes = hashes ^ np.uint64(n)
+                        at = np.flatnonzero(inside & (counts[text_of[:len(hashes)]] == n) if short_lengths is None else inside)
+                        hashes = (hashes ^ np.uint64(n))[at]
                     else:
                         at = winnow(np.where(inside, hashes, np.uint64(2**64 - 1)))
                         at = at[inside[at]]
-                        at = at[counts[text_of[at]] >= WINDOW]
+                        at, hashes = _windows(at, runs(words.hashes, WINDOW), *(words.bounds[text_of[at] + k] for k in (0, 1)))
                     if known is not None:
-                        at = at[may_have(known, hashes[at])]
-                    found.append((at, hashes[at].view(np.int64), np.full(len(at), n if whole else 0)))
+                        seen = may_have(known, hashes)
+                        at, hashes = at[seen], hashes[seen]
+                    found.append((at, hashes.view(np.int64), np.full(len(at), n if whole else 0)))
                 at, hashes, lengths = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(at, kind="stable")
                 marks = []
@@ -91,6 +92,15 @@ def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, known:
     return texts.mapInArrow(mark, _MARKED)
 
 
+def _windows(at: np.ndarray, windows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, keys) for each window of WINDOW words around a kept hash, within its text."""
+    back = np.tile(np.arange(SPAN), len(at))
+    at, begin, end = (np.repeat(x, SPAN) for x in (at, begin, end))
+    inside = (at - back >= begin) & (at - back + WINDOW <= end)
+    at, back = at[inside], back[inside]
+    return at, mix(windows[at - back] + back.astype(np.uint64))
+
+
 def _around(hashes: np.ndarray, place: int, begin: int, end: int) -> bytes:
     """Hashes of MARGIN words before the match and after it, 0 beyond the text."""
     out = np.zeros(2 * MARGIN, "<u8")
@@ -124,7 +134,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     The first has row (unique, also for repeated ids), id and n_words; the second
     row, item, begin and end: words that the document shares with an item, in
     windows of WINDOW words or, for shorter items, all their words.  Null and
-    empty texts and items have no words and share nothing."""
+    empty texts and items have no words and share nothing.  Other columns are not read, and
+    without documents or items there are no passages."""
     items = stored(mark_texts(benchmark), "benchmark-marks")
     item_marks = items.select(F.col("id").alias("item"), F.explode("marks").alias("m")).select("item", "m.*").distinct()
     lengths = [r["n_words"] for r in items.where(F.col("n_words").between(1, WINDOW - 1)).select("n_words")

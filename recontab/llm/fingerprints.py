@@ -129,7 +129,7 @@ def _prefix(column: str, bits: int):
 def _subtrie_pairs(prefixes: DataFrame, depth: int, budget: int) -> DataFrame:
     """(a, b) of prefixes of ``depth`` bits, a <= b, that differ in at most ``budget``
     bits.  Each join descends a few levels and keeps only nodes that exist."""
-    pairs = prefixes.sparkSession.range(1).select(*(F.lit(0).cast("long").alias(c) for c in "ab"))
+    pairs = prefixes.sparkSession.range(1).select(F.col("id").alias("a"), F.col("id").alias("b"))  # the root with itself
     for level in [*range(STEP, depth, STEP), *([depth] if depth else [])]:
         bits = (level - 1) % STEP + 1
         nodes = prefixes.select(F.shiftright("prefix", depth - level).alias("node")).distinct()

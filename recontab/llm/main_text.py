@@ -2,7 +2,7 @@
 
 Inline markup belongs to the text around it.  Every other element is a node,
 described by its tag, the tokens of its class, id and role, its depth, the
-density of text and links below it, and its siblings.  Boosted trees give the odds
+density of text and links below it, its siblings, and the names of what it lies in.  Boosted trees give the odds
 that main text lies below a node.  These are decoded for the whole tree at once:
 either a node is left out with all that it holds, or its children are decided.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -33,6 +34,7 @@ CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "t
           "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 # Text and all other elements close an open head.
 IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
+P_SCOPE = frozenset("html table caption td th button object template marquee applet".split())  # a block closes no <p> around these
 BOUNDARY = frozenset("html body table ul ol dl div article section main aside nav header footer form blockquote".split())
 
 TAGS = ("p", "div", "article", "main", "section", "nav", "header", "footer", "aside", "ul", "li", "form", "table",
@@ -44,10 +46,11 @@ TOKENS = ("article", "content", "post", "entry", "main", "text", "story", "body"
 MAIN_NAMES = frozenset(("article", "main", *TOKENS[:TOKENS.index("nav")]))  # all other tokens name what surrounds it
 AROUND_TAGS = frozenset(("nav", "header", "footer", "aside", "form"))
 _TAG, _TOKEN = ({name: k for k, name in enumerate(names)} for names in (TAGS, TOKENS))
-_NUMBERS = 14
+_NUMBERS = 16
 
-_MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|[!?/][^>]*(?:>|\Z))""",
-                     re.S)
+# Quotes only count where an attribute's value begins, and one that never ends is a character like any other.
+_MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)|[^=>])*+)(?:>|\Z)"""
+                     r"""|[!?/][^>]*(?:>|\Z))""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _TOKENS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -72,6 +75,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     tags are repaired, and a page may end anywhere."""
     nodes, blocks = [Node("html", "", -1, 0)], []
     stack: list[tuple[str, int]] = [("html", 0)]  # open elements, inline ones too, with their nodes
+    names = Counter()  # of open elements
     run: list[str] = []
     links = hidden = at = 0
 
@@ -101,6 +105,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if name not in INLINE:
             close_run()
         stack.pop()
+        names[name] -= 1
         links -= name == "a"
         hidden -= name in UNSEEN
 
@@ -111,7 +116,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not name:
             continue
         if match[1]:
-            if any(open_name == name for open_name, _ in stack[1:]):
+            if names[name]:
                 while stack[-1][0] != name:
                     pop()
                 pop()
@@ -126,16 +131,17 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                     break
                 if stack[k][0] in BOUNDARY:
                     break
-        elif name not in INLINE and name not in UNSEEN and any(n == "p" for n, _ in stack[-4:]):
-            while stack[-1][0] != "p":
+        elif name not in INLINE and name not in UNSEEN and names["p"]:
+            inner = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == "p" or stack[k][0] in P_SCOPE)
+            while stack[inner:] and stack[inner][0] == "p":
                 pop()
-            pop()
         if name == "br":
             add(" ")
         if name in VOID:
             if name not in INLINE:
                 close_run()
             continue
+        names[name] += 1
         if name in INLINE or name in UNSEEN:
             stack.append((name, stack[-1][1]))
             links += name == "a"
@@ -168,9 +174,11 @@ def describe(nodes: list[Node]) -> np.ndarray:
         up = nodes[node.parent] if k else node
         siblings = max(1, len(up.children))
         place = node.place / siblings if k else 0.5
-        x[k, :_NUMBERS - 2] = (node.chars, node.linked / max(1, node.chars), node.chars / max(1, node.texts),
+        x[k, :_NUMBERS - 4] = (node.chars, node.linked / max(1, node.chars), node.chars / max(1, node.texts),
                            node.marks / max(1, node.chars), node.depth, len(node.children), node.texts, place, siblings,
                            node.chars / whole, node.chars / max(1, up.chars), (up.chars - node.chars) / siblings)
+        if k:  # what the elements around it are named
+            x[k, _NUMBERS - 4:_NUMBERS - 2] = x[node.parent, _NUMBERS - 4:_NUMBERS - 2] + x[node.parent, _NUMBERS - 2:_NUMBERS]
         if node.tag in _TAG:
             x[k, _NUMBERS + _TAG[node.tag]] = 1
         x[k, _NUMBERS - 2:_NUMBERS] = node.tag in MAIN_NAMES, node.tag in AROUND_TAGS
@@ -221,7 +229,8 @@ def extract(pages: list[str | None], trees: Trees) -> list[str]:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of pages (page_id, url, html).  Null and empty pages,
-    and pages without main text, have an empty text."""
+    and pages without main text, have an empty text.  Repeated rows stay, other columns are
+    not read, and an empty table gives an empty result."""
     trees = trained_trees()
 
     def run(batches):

@@ -54,11 +54,11 @@ def _around(rng: random.Random, openings: tuple[str, ...]) -> str:
 
 def _article(rng: random.Random) -> str:
     title = f"<h1 {MARK}>{_words(rng, rng.randint(2, 12))}</h1>"
-    blocks = [f"<header>{title}</header>" if rng.random() < 0.2 else title]
+    blocks = [f"<header>{title}</header>" if rng.random() < 0.2 else title] if rng.random() < 0.75 else []
     for _ in range(rng.choice((1, 1, 1, 2, 2, 3, 6, 15))):
         size = rng.choice((1, 3, 6, 12, 40, 90, 200))
         kind = rng.random()
-        if kind < 0.8:
+        if kind < 0.8 or not blocks:
             blocks.append(f"<p {MARK}>{_words(rng, size)}</p>")
         elif kind < 0.85:
             blocks.append(f"<h2 {MARK}>{_words(rng, rng.randint(1, 7))}</h2>")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import re
 from collections import defaultdict
 
 import pytest
@@ -42,6 +44,21 @@ def test_segmented_pages_round_trip(spark, scratch):
                 assert (r["record_type"], r["refers_to"], bytes(r["payload"])) == ("response", None, payload)
 
 
+def test_fields_that_the_standard_asks_for(spark, scratch):
+    text = "<p>same</p>" * 300
+    write_archives(spark.createDataFrame([(1, "http://a.test/1", text), (2, "http://a.test/2", text)],
+                                         "page_id long, url string, html string").coalesce(1), scratch, 2000)
+    found = defaultdict(set)
+    for r in spark.read.format("binaryFile").load(f"{scratch}/archives").collect():
+        for head in re.findall(r"WARC/1\.1\r\n(.*?)\r\n\r\n", gzip.decompress(bytes(r["content"])).decode(), re.S):
+            fields = dict(line.split(": ", 1) for line in head.split("\r\n"))
+            assert {"WARC-Record-ID", "WARC-Date", "Content-Length", "WARC-Target-URI"} <= set(fields)
+            found[fields["WARC-Type"]] |= set(fields)
+    assert set(found) == {"response", "revisit", "continuation"}
+    assert {"WARC-Profile", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"} <= found["revisit"]
+    assert {"WARC-Segment-Number", "WARC-Segment-Origin-ID", "WARC-Segment-Total-Length"} <= found["continuation"]
+
+
 def test_missing_segment_gives_no_payload(spark, scratch):
     write_archives(spark.createDataFrame([(1, "u", "x" * 5000)], "page_id long, url string, html string"), scratch, 2000)
     whole = spark.read.format("binaryFile").load(f"{scratch}/archives").orderBy("path").collect()

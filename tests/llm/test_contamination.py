@@ -6,9 +6,11 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from brute import shared_words
-from recontab.llm.contamination import contamination
+from recontab.llm.bitmaps import bitmap
+from recontab.llm.contamination import contamination, mark_texts
 
 
 @pytest.fixture()
@@ -48,3 +50,15 @@ def test_no_items_and_no_documents(spark, tables):
 
 def test_empty_documents(spark, tables):
     assert contamination(spark, tables([], [(1, "a b c")])).count() == 0
+
+
+def test_common_phrase_of_fewer_words_pairs_nothing(spark):
+    """Nine shared words give fingerprints in common, but no ten words around one."""
+    rng = random.Random(1)
+    phrase = "which of the following is the most likely answer"
+    text = lambda k: (k, f"w{rng.random()} {phrase} x{rng.random()} and more words here {k}")
+    items = mark_texts(spark.createDataFrame([text(k) for k in range(300)], "id long, text string")).select(F.explode("marks").alias("m"))
+    known = bitmap(items, F.col("m.hash"))
+    documents = spark.createDataFrame([text(1000 + k) for k in range(300)] + [(9, phrase + " a b c")], "id long, text string")
+    marks = mark_texts(documents, [], known).select(F.explode("marks").alias("m"))
+    assert items.count() > 3000 and marks.join(items, marks["m.hash"] == items["m.hash"]).count() == 0

@@ -9,9 +9,9 @@ import pytest
 from recontab.llm.sharding import shard_rows
 
 
-def _places(spark, keys, shards):
+def _places(spark, keys, shards, **options):
     rows = spark.createDataFrame([(k, "old", 1) for k in keys], "key long, slot string, extra int")
-    return shard_rows(rows, "key", shards).collect()
+    return shard_rows(rows, "key", shards, **options).collect()
 
 
 @pytest.mark.parametrize("keys,shards", [
@@ -27,6 +27,20 @@ def test_shards_are_even_and_gapless(spark, keys, shards):
         assert sorted(r["slot"] for r in got if r["shard"] == shard) == list(range(counts[shard]))
 
 
+def test_many_shards_stay_even(spark):
+    """More shards than a small ring could tell apart."""
+    counts = Counter(r["shard"] for r in _places(spark, range(7000), 2000))
+    assert len(counts) == 2000 and set(counts.values()) == {3, 4}
+
+
+def test_frequent_key_is_ranked_in_groups(spark):
+    keys = [5] * 900 + list(range(1000, 2000))
+    got = _places(spark, keys, 6, group_rows=50)
+    assert Counter(r["key"] for r in got) == Counter(keys)
+    assert len({(r["shard"], r["slot"]) for r in got}) == len(keys)
+    assert {s: sum(r["shard"] == s for r in got) for s in range(6)} == {0: 317, 1: 317, 2: 317, 3: 317, 4: 316, 5: 316}
+
+
 def test_another_shard_moves_few_rows(spark):
     """A rehash to one more shard would move almost all rows."""
     before, after = ({r["key"]: r["shard"] for r in _places(spark, range(4000), n)} for n in (20, 21))
