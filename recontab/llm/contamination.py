@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recontab.llm.bitmaps import bitmap, may_have
@@ -28,8 +28,7 @@ GRAM = 5
 SPAN = WINDOW - GRAM + 1  # hashes from which one is kept: shares of WINDOW words are never missed
 MARGIN = WINDOW - GRAM  # words carried on either side of a match
 
-_MARK = pa.struct([("hash", pa.int64()), ("at", pa.int64()), ("length", pa.int32()), ("around", pa.binary())])
-_MARKED = "row long, id long, n_words long, marks array<struct<hash:long,at:long,length:int,around:binary>>"
+_MARKED = "row long, id long, n_words long, marks array<struct<keys:array<long>,at:long,length:int,around:binary>>"
 
 
 def winnow(hashes: np.ndarray) -> np.ndarray:
@@ -44,11 +43,12 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
 
 
 def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, known: np.ndarray | None = None) -> DataFrame:
-    """(row, id, n_words, marks) of texts (id, text): the kept fingerprints.
+    """(row, id, n_words, marks) of texts (id, text): the kept fingerprints, each with a key for
+    every window of ten words that holds it.
 
     ``short_lengths`` None marks benchmark items, of which short ones get one
     mark for all their words.  Otherwise every run of each such length is a
-    mark too.  With a bitmap ``known`` only marks whose bit is set are returned."""
+    mark too.  With a bitmap ``known`` only keys whose bit is set are returned."""
 
     def mark(batches):
         row = TaskContext.get().partitionId() << 40
@@ -67,25 +67,31 @@ def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, known:
                     else:
                         at = winnow(np.where(inside, hashes, np.uint64(2**64 - 1)))
                         at = at[inside[at]]
-                        at, hashes = _windows(at, runs(words.hashes, WINDOW), *(words.bounds[text_of[at] + k] for k in (0, 1)))
+                        at = at[counts[text_of[at]] >= WINDOW]
+                    keys, held = np.zeros((len(at), SPAN), np.uint64), np.zeros((len(at), SPAN), bool)
+                    if whole:
+                        keys[:, 0], held[:, 0] = hashes, True
+                    elif len(at):
+                        keys, held = _windows(at, runs(words.hashes, WINDOW), words.bounds[text_of[at]], words.bounds[text_of[at] + 1])
                     if known is not None:
-                        seen = may_have(known, hashes)
-                        at, hashes = at[seen], hashes[seen]
-                    found.append((at, hashes.view(np.int64), np.full(len(at), n if whole else 0)))
-                at, hashes, lengths = (np.concatenate(x) for x in zip(*found))
+                        held &= may_have(known, keys)
+                    some = held.any(1)
+                    found.append((at[some], keys[some], held[some], np.full(some.sum(), n if whole else 0, np.int32)))
+                at, keys, held, lengths = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(at, kind="stable")
-                marks = []
-                for k in order.tolist():
-                    place, text = int(at[k]), text_of[at[k]]
-                    begin, end = words.bounds[text], words.bounds[text + 1]
-                    around = b"" if lengths[k] else _around(words.hashes, place, begin, end)
-                    marks.append({"hash": int(hashes[k]), "at": place - int(begin), "length": int(lengths[k]),
-                                  "around": around})
-                ends = np.searchsorted(at[order], words.bounds)
+                at, keys, held, lengths = (x[order] for x in (at, keys, held, lengths))
+                begin, end = (words.bounds[text_of[at] + k] if len(at) else at for k in (0, 1))
+                around = [b"" if n else _around(words.hashes, *x) for n, *x in zip(lengths, at, begin, end)]
+                marks = pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * SPAN),
+                                              pa.array(keys.view(np.int64).ravel(), mask=~held.ravel())),
+                     pa.array(at - begin, pa.int64()), pa.array(lengths), pa.array(around, pa.binary())],
+                    ["keys", "at", "length", "around"])
+                ends = np.searchsorted(at, words.bounds)
                 ids = batch.column(0).slice(words.first_text, len(counts))
                 yield pa.record_batch([
                     pa.array(np.arange(row, row + len(counts))), ids.cast(pa.int64()), pa.array(counts),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(marks, _MARK))],
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), marks)],
                     ["row", "id", "n_words", "marks"])
                 row += len(counts)
 
@@ -93,12 +99,12 @@ def mark_texts(texts: DataFrame, short_lengths: list[int] | None = None, known:
 
 
 def _windows(at: np.ndarray, windows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(places, keys) for each window of WINDOW words around a kept hash, within its text."""
-    back = np.tile(np.arange(SPAN), len(at))
-    at, begin, end = (np.repeat(x, SPAN) for x in (at, begin, end))
-    inside = (at - back >= begin) & (at - back + WINDOW <= end)
-    at, back = at[inside], back[inside]
-    return at, mix(windows[at - back] + back.astype(np.uint64))
+    """(keys, which of them lie within their text) of the windows that begin 0, 1, ... words
+    before each kept hash."""
+    back = np.arange(SPAN)
+    start = at[:, None] - back
+    inside = (start >= begin[:, None]) & (start + WINDOW <= end[:, None])
+    return mix(windows[np.where(inside, start, 0)] + back.astype(np.uint64)), inside
 
 
 def _around(hashes: np.ndarray, place: int, begin: int, end: int) -> bytes:
@@ -112,7 +118,7 @@ def _around(hashes: np.ndarray, place: int, begin: int, end: int) -> bytes:
 def _extend(batches):
     """Matched fingerprints -> the shared words around them: row, item, begin and end."""
     for batch in batches:
-        row, item, at, length, a, b = batch.columns
+        row, item, at, length, a, b, back = batch.columns
         at, length = at.to_numpy(), length.to_numpy()
         blank = b"\0" * 16 * MARGIN
         left, right = np.zeros(len(at), np.int64), length.astype(np.int64)
@@ -123,11 +129,19 @@ def _extend(batches):
         after = np.logical_and.accumulate(same[:, MARGIN:], 1).sum(1)
         seed = length == 0
         left[seed], right[seed] = before[seed], GRAM + after[seed]
-        kept = ~seed | (left + right >= WINDOW)
+        # A pair meets once for each shared window around its hash: the shortest way back counts.
+        kept = ~seed | (back.to_numpy() == np.maximum(0, MARGIN - after))
         yield pa.record_batch([row, item, pa.array(at - left), pa.array(at + right)],
                               ["row", "item", "begin", "end"]).filter(pa.array(kept))
 
 
+def _by_key(marked: DataFrame, of: Column) -> DataFrame:
+    """One row per key of each mark: ``of``, at, length, around, hash, and back, how many words
+    before the mark its window begins."""
+    marks = marked.select(of, F.explode("marks").alias("m"))
+    return marks.select(marks.columns[0], "m.at", "m.length", "m.around", F.posexplode("m.keys").alias("back", "hash")).where("hash is not null")
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(documents, passages) of documents (id, text) and benchmark (id, text).
 
@@ -137,15 +151,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     empty texts and items have no words and share nothing.  Other columns are not read, and
     without documents or items there are no passages."""
     items = stored(mark_texts(benchmark), "benchmark-marks")
-    item_marks = items.select(F.col("id").alias("item"), F.explode("marks").alias("m")).select("item", "m.*").distinct()
+    item_marks = _by_key(items, F.col("id").alias("item")).select("hash", "back", "length", "item", F.col("around").alias("b")).distinct()
     lengths = [r["n_words"] for r in items.where(F.col("n_words").between(1, WINDOW - 1)).select("n_words")
                .distinct().collect()]
     marked = stored(mark_texts(documents, sorted(lengths), bitmap(item_marks, F.col("hash"))), "document-marks")
-    doc_marks = marked.select("row", F.explode("marks").alias("m")).select(
-        "row", "m.hash", "m.at", "m.length", F.col("m.around").alias("a"))
-    pairs = doc_marks.join(item_marks.select("hash", "item", "length", F.col("around").alias("b")).distinct(),
-                           ["hash", "length"])
-    passages = pairs.select("row", "item", "at", "length", "a", "b").mapInArrow(
+    pairs = _by_key(marked, F.col("row")).withColumnRenamed("around", "a").join(item_marks, ["hash", "back", "length"])
+    passages = pairs.select("row", "item", "at", "length", "a", "b", "back").mapInArrow(
         _extend, "row long, item long, begin long, end long")
     return marked.drop("marks"), passages
 

@@ -56,9 +56,9 @@ def test_common_phrase_of_fewer_words_pairs_nothing(spark):
     """Nine shared words give fingerprints in common, but no ten words around one."""
     rng = random.Random(1)
     phrase = "which of the following is the most likely answer"
-    text = lambda k: (k, f"w{rng.random()} {phrase} x{rng.random()} and more words here {k}")
-    items = mark_texts(spark.createDataFrame([text(k) for k in range(300)], "id long, text string")).select(F.explode("marks").alias("m"))
-    known = bitmap(items, F.col("m.hash"))
+    text = lambda k: (k, f"w{rng.getrandbits(60)} {phrase} x{rng.getrandbits(60)} and more words here {k}")
+    keys = lambda marked: marked.select(F.explode("marks").alias("m")).select(F.explode("m.keys").alias("key")).where("key is not null")
+    items = keys(mark_texts(spark.createDataFrame([text(k) for k in range(300)], "id long, text string")))
+    known = bitmap(items, F.col("key"))
     documents = spark.createDataFrame([text(1000 + k) for k in range(300)] + [(9, phrase + " a b c")], "id long, text string")
-    marks = mark_texts(documents, [], known).select(F.explode("marks").alias("m"))
-    assert items.count() > 3000 and marks.join(items, marks["m.hash"] == items["m.hash"]).count() == 0
+    assert items.count() > 3000 and keys(mark_texts(documents, [], known)).join(items, "key").count() == 0
