@@ -5,11 +5,16 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from conftest import scale_dir
 from recontab.llm import line_quality, toxicity
+from recontab.llm.line_quality import document_quality
+from recontab.llm.toxicity import document_toxicity
 
 
 def test_line_marginals_equal_enumeration():
@@ -117,3 +122,17 @@ def test_without_labels(spark, corpus):
     model = toxicity.letter_model(documents.select("text").limit(0))
     scorer = toxicity.train(documents, labels.limit(0), model)
     assert {r["score"] for r in toxicity.score(documents, model, scorer).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("query,label,held_out", [
+    (document_toxicity, "toxic", "crc32(cast(doc_id as string)) % 5 = 0"),
+    (document_quality, "quality", "crc32(cast(doc_id as string)) % 3 = 1")])
+def test_held_out_labels_change_no_score(spark, scratch, query, label, held_out):
+    base = scale_dir("sf0.01")
+    labels = spark.read.parquet(f"{base}/labels.parquet")
+    flipped = labels.withColumn(label, F.when(F.expr(held_out), 1 - F.col(label)).otherwise(F.col(label)))
+    assert flipped.exceptAll(labels).count() > 50
+    flipped.write.parquet(f"{scratch}/labels.parquet")
+    (Path(scratch) / "documents.parquet").symlink_to(f"{base}/documents.parquet")
+    scores = lambda folder: {r.doc_id: (r.held_out, r.score, r.predicted) for r in query(spark, folder).collect()}
+    assert scores(scratch) == scores(base)
