@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recontab import schemas
 from recontab.functions import exprs
 
 FULL_YEAR = "FY"
