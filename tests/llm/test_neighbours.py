@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 
+from recontab.llm import neighbours
 from recontab.llm.neighbours import nearest
 
 SCHEMA = "vec_id long, embedding array<double>, score string"
@@ -53,3 +56,43 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 0.1], "")], SCHEMA)
     assert [(r["query_id"], r["vec_id"]) for r in nearest(few, few).collect()] == [(0, 1), (1, 0)]
     assert nearest(few.limit(0), few).count() == 0
+
+
+def test_probe_order():
+    """The cells that a query visits are the likeliest of all neighbouring ones."""
+    rng = np.random.default_rng(5)
+    units = rng.normal(size=(20, 16))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    index = neighbours.index_for(16, 0.4, 5)
+    cells, chances, visited = neighbours.probes(index, units)
+    assert (cells[:, :, 0] == index.cells(units)).mean() > 0.5  # mostly a query's own cell comes first
+    width = neighbours.CELL * index.radius
+    inside = index.positions(units) % 1 * width
+    normal = lambda x: np.interp(x / index.radius, neighbours._GRID, neighbours._NORMAL)
+    for q, t in itertools.product(range(20), range(neighbours.TABLES)):
+        every = {}
+        for moves in itertools.product((-1, 0, 1), repeat=5):
+            low = np.array(moves) * width - inside[t, q]
+            every[int((index.cells(units[q:q + 1])[:, t] + np.array(moves) @ index.factors[t])[0])] = np.prod(normal(low + width) - normal(low))
+        best = sorted(every.values(), reverse=True)[:neighbours.MOST_PROBES]
+        assert np.allclose(chances[q, t], best)
+        assert np.allclose([every[int(c)] for c in cells[q, t]], best)
+        assert chances[q, t][visited[q, t]].sum() >= neighbours.SHARE
+        assert chances[q, t][visited[q, t]][:-1].sum() < neighbours.SHARE
+
+
+def test_crowded_cells(spark, monkeypatch):
+    """With one cell for all, cut into many pieces, the search is exact.  A third of the rows are equal."""
+    monkeypatch.setattr(neighbours, "VECTOR_PIECE", 50)
+    monkeypatch.setattr(neighbours, "QUERY_PIECE", 7)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 10_000)
+    vectors = np.random.default_rng(6).normal(size=(450, 8))
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(k, v.tolist(), "") for k, v in enumerate(vectors)], SCHEMA)
+    got = nearest(table, table.where("vec_id % 5 = 0"), 4).orderBy("query_id", "rank").collect()
+    norms = np.sqrt((vectors * vectors).sum(1))
+    want = []
+    for q in range(0, 450, 5):
+        scores = (vectors * vectors[q]).sum(1) / (norms * norms[q])
+        want += [(q, v) for v in np.lexsort((np.arange(450), -scores)) if v != q][:4]
+    assert [(r["query_id"], r["vec_id"]) for r in got] == want
