@@ -193,7 +193,8 @@ def score_texts(texts: pa.Array, field: Field | None) -> np.ndarray:
 
 def score(documents: DataFrame, field: Field | None) -> DataFrame:
     """(doc_id, score) of documents (doc_id, text).  Null and empty texts have one
-    empty line.  Without a trained field every score is 0.5."""
+    empty line.  Without a trained field every score is 0.5.  Repeated rows are each scored,
+    other columns are not read, and an empty table gives an empty result."""
 
     def run(batches):
         for batch in batches:

@@ -182,7 +182,8 @@ def group_documents(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     component_id is the smallest doc_id that links lead to.  ``first`` is true for
     exactly one row of each group, one with that id.  Texts that are null or have
     no words are linked with nothing, and neither are their repeats.  Rows with a
-    null doc_id take part; only a group of nothing else has a null component_id."""
+    null doc_id take part; only a group of nothing else has a null component_id.  Other
+    columns are not read, and an empty table gives an empty result."""
     row = F.col("row") if "row" in documents.columns else F.monotonically_increasing_id().alias("row")
     documents = documents.select(row, F.col("doc_id").cast("long"), "text")
     signed = stored(sign(documents, size), "signatures")

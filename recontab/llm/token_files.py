@@ -117,7 +117,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
     ascending order of doc_id and return one row per file: file, part, k and n_ids.
 
     A null text has the end id alone; null doc_ids come first; equal doc_ids are
-    ordered by their ids.  An empty table gives no file but the rank table."""
+    ordered by their ids.  Other columns are not read.  An empty table gives no file but
+    the rank table."""
     tokens = stored(tokenize(documents, tokenizer), "token-ids")
     by_rank = ids_by_frequency(tokens)
     write_file(f"{folder}/data", "_begun", b"")  # makes the folder, also for an empty table

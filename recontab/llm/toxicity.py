@@ -266,7 +266,10 @@ def _regress(x: np.ndarray, y: np.ndarray, steps: int = 300) -> np.ndarray:
 
 
 def score(documents: DataFrame, model: np.ndarray, scorer: Scorer) -> DataFrame:
-    """(doc_id, score) of documents (doc_id, text), scored on the restored texts."""
+    """(doc_id, score) of documents (doc_id, text), scored on the restored texts.
+
+    A null text is an empty one.  Repeated rows are each scored, other columns are not
+    read, and an empty table gives an empty result."""
     readable = model.tolist()
 
     def run(batches):

@@ -106,6 +106,36 @@ def test_long_stretches():
     assert "idiot" in restore("th3|stup1d|g4rden|w4ited|4nd|th3|1d10t").split()
 
 
+def test_decoding_equals_a_search_of_all_readings():
+    """Made-up stretches of letters, look-alikes, signs and repeats under a random letter model."""
+    rng = np.random.default_rng(8)
+    model = rng.normal(size=(toxicity.SYMBOLS,) * 3) * 3
+    code = lambda c: 0 if c == " " else ord(c) - 96
+
+    def choices(noisy, k):
+        """What the k-th sign may stand for, with its log chance as noise."""
+        sign, end = noisy[k], k >= len(noisy.rstrip("".join(toxicity.READINGS)))
+        letters = sign if sign.isalpha() else toxicity.READINGS.get(sign, "")
+        found = [(r, 0.0) for r in letters]
+        if not sign.isalnum() and not end:
+            found.append((" ", toxicity.LAST if letters else 0.0))
+        if k and sign == noisy[k - 1]:
+            found.append(("", toxicity.REPEAT))
+        elif not letters or not sign.isalnum():
+            found.append(("", toxicity.LAST if end else toxicity.SKIP))
+        return found
+
+    def chance(path):
+        letters = [0, 0, *(code(r) for r, _ in path if r), 0]
+        return sum(noise for _, noise in path) + sum(model[a, b, c] for a, b, c in zip(letters, letters[1:], letters[2:]))
+
+    for _ in range(60):
+        noisy = "".join(rng.choice(list("aio01|$!.-"), rng.integers(1, 8)))
+        noisy += noisy[-1] * int(rng.integers(0, 2))
+        best = max(itertools.product(*(choices(noisy, k) for k in range(len(noisy)))), key=chance)
+        assert toxicity.decode(noisy, model.tolist()) == "".join(r for r, _ in best), noisy
+
+
 def test_spaced_look_alikes(spark):
     """Made-up evasive spellings that mix spacing with look-alikes."""
     text = "the little window was open and the silly garden idiot hid a cat " * 50
@@ -119,9 +149,12 @@ def test_spaced_look_alikes(spark):
 def test_without_labels(spark, corpus):
     documents, labels = corpus
     assert {r["score"] for r in line_quality.score(documents, line_quality.train(documents, labels.limit(0))).collect()} == {0.5}
+    field = line_quality.train(documents, labels)
+    assert line_quality.score(documents.limit(0), field).count() == 0
     model = toxicity.letter_model(documents.select("text").limit(0))
     scorer = toxicity.train(documents, labels.limit(0), model)
     assert {r["score"] for r in toxicity.score(documents, model, scorer).collect()} == {0.5}
+    assert toxicity.score(documents.limit(0), model, scorer).count() == 0
 
 
 @pytest.mark.parametrize("query,label,held_out", [

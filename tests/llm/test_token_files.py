@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
 from array import array
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from recontab.llm.token_files import decode_ranks, encode_ranks, pack_file, read_token_files, unpack_file, write_token_files
+from recontab.llm.token_files import (decode_ranks, document_positions, encode_ranks, pack_file, read_token_files, unpack_file,
+                                      write_token_files)
 from recontab.llm.tokens import default_tokenizer
 
 
@@ -44,3 +46,17 @@ def test_documents_round_trip(spark, scratch):
 def test_no_documents(spark, scratch):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), scratch)
     assert read_token_files(spark, scratch).count() == 0
+
+
+def test_positions_in_the_whole_stream(spark, scratch):
+    """Documents start where those with smaller ids end, over all files.  Other columns have the names of the result's."""
+    texts = {7: "one two three", 1: None, 30: "", 12: "très long\n" * 500, 4: "one two three"}
+    rows = [(k, t, "x", -1, [2]) for k, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, file string, start int, ids array<int>").repartition(3).write.parquet(
+        f"{scratch}/documents.parquet")
+    tokenizer, start, want = Tokenizer.from_file(default_tokenizer()), 0, []
+    for doc_id in sorted(texts):
+        ids = array("I", [*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 1])
+        want.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert sorted(tuple(r) for r in document_positions(spark, scratch).collect()) == want
