@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import random
+from collections import Counter, deque
 
 import pytest
 
-from recontab.llm.sharding import shard_rows
+from recontab.llm.sharding import plan_places, shard_rows
 
 
 def _places(spark, keys, shards, **options):
@@ -49,3 +50,46 @@ def test_another_shard_moves_few_rows(spark):
 
 def test_no_rows(spark):
     assert _places(spark, [], 5) == []
+
+
+def _walk(counts, nodes, shards, segments):
+    """The shard of each (segment, rank), by walking the ring row by row."""
+    total = sum(counts.values())
+    room = [total // shards + (s < total % shards) for s in range(shards)]
+    places, events = {}, []
+    for segment in range(segments):
+        shard = nodes[min((n for n in nodes if n >= segment), default=min(nodes))]
+        for rank in range(counts.get(segment, 0)):
+            if room[shard]:
+                room[shard] -= 1
+                places[segment, rank] = shard
+            else:
+                events.append((segment, 0, rank))
+    for shard in range(shards):
+        own = sorted(n for n in nodes if nodes[n] == shard)
+        for k, node in enumerate(own):
+            events += [(node, 1, shard)] * (room[shard] // len(own) + (k < room[shard] % len(own)))
+    events.sort()
+    for start in range(len(events) or 1):  # from some point on, every row finds a free place within one turn
+        waiting, moved = deque(), {}
+        for at, kind, what in events[start:] + events[:start]:
+            if kind == 0:
+                waiting.append((at, what))
+            elif waiting:
+                moved[waiting.popleft()] = what
+        if not waiting:
+            return places | moved
+    raise AssertionError("no start serves all rows")
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_plan_equals_a_clockwise_walk(spark, seed):
+    rng = random.Random(seed)
+    segments, shards = 24, rng.randint(1, 5)
+    at = rng.sample(range(segments), 2 * shards)
+    nodes = {node: k % shards for k, node in enumerate(at)}
+    counts = {s: rng.choice((1, 2, 3, 30)) for s in rng.sample(range(segments), 12)}
+    plan = plan_places(spark.createDataFrame(list(counts.items()), "segment int, n long"),
+                       spark.createDataFrame(list(nodes.items()), "node int, shard int"), shards, segments).collect()
+    got = {(r["segment"], r["first"] + k): r["shard"] for r in plan for k in range(r["units"])}
+    assert got == _walk(counts, nodes, shards, segments)
