@@ -10,6 +10,9 @@ before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +59,9 @@ def domain_rule_checks() -> list[tuple[str, F.Column]]:
 
 
 def _rule_array(checks) -> F.Column:
-    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in checks]))
+    """Names of the broken rules.  The list is only put together for rows that break any."""
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in checks]))
+    return F.when(reduce(or_, [broken for _, broken in checks]), names).otherwise(exprs.string_array([]))
 
 
 def check_domains(batches: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def first_per_key(rows: DataFrame, key=schemas.FACT_KEY, order: str = "ingest_se
                   keep=_KEEP) -> DataFrame:
     """Per key, the row with the smallest ``order`` value (unique per row)."""
     first = F.min(F.struct(F.col(order), *[F.col(c) for c in keep])).alias("_first")
-    return rows.groupBy(*key).agg(first).select(*key, "_first.*")
+    return exprs.group_by_hash(rows, *key).agg(first).select(*key, "_first.*")
 
 
 def apply_fact_defaults(df: DataFrame) -> DataFrame:

@@ -81,10 +81,12 @@ def expected_metrics(rules: DataFrame) -> list[str]:
 
 def coverage(facts: DataFrame, expected: list[str]) -> DataFrame:
     """Per period key with any loaded fact, the sorted missing expected metrics.
-    Only expected names are gathered, so each set holds at most len(expected)."""
-    present = F.collect_set(F.when(F.col("metric_name").isin(*expected), F.col("metric_name")))
-    per_period = facts.groupBy(*schemas.PERIOD_KEY).agg(present.alias("_present"))
-    missing = F.array_sort(F.array_except(exprs.string_array(expected), F.col("_present")))
+    Each expected name is one flag of the period, so a hash aggregate finds them without a sort."""
+    names = sorted(set(expected))
+    flags = [F.max(F.col("metric_name") == name).alias(f"_has_{i}") for i, name in enumerate(names)]
+    per_period = facts.groupBy(*schemas.PERIOD_KEY).agg(F.count(F.lit(1)).alias("_n"), *flags)
+    absent = [F.when(~F.coalesce(f"_has_{i}", F.lit(False)), name) for i, name in enumerate(names)]
+    missing = F.array_compact(F.array(*absent).cast("array<string>"))
     return (per_period.select(*schemas.PERIOD_KEY, missing.alias("missing"))
             .withColumn("n_missing", F.size("missing"))
             .withColumn("complete", F.col("n_missing") == 0))

@@ -103,21 +103,18 @@ def validation_log_rows(facts: DataFrame, run_id: int, checked_at: str,
 def with_first_pair_status(facts: DataFrame,
                            tolerance_pct: float = schemas.DEFAULT_TOLERANCE_PCT) -> DataFrame:
     """Every loaded fact with ``validation_status`` from the comparison of its
-    metric key's first two sources, and ``is_preferred`` for the best-ranked
-    method of the key.  One window over the metric key: one shuffle, no join."""
+    metric key's first two sources.  One window over the metric key: one shuffle, no join."""
     w = Window.partitionBy(*schemas.METRIC_KEY)
     values = {m: F.max(F.when(F.col("extraction_method") == m, F.col("metric_value"))).over(w)
               for m in schemas.METHODS}
     srcs = _ranked_sources(lambda m: values[m])
-    out = facts.withColumn("_srcs", srcs).withColumn("_best_rank", F.min(exprs.method_rank()).over(w))
+    out = facts.withColumn("_srcs", srcs)
     a = F.col("_srcs")[0]["metric_value"]
     b = F.col("_srcs")[1]["metric_value"]
     status = F.when(F.size("_srcs") >= 2,
                     exprs.status_from_comparison(exprs.comparison_status(a, b, tolerance_pct))
                     ).otherwise(F.lit(schemas.UNVALIDATED))
-    return (out.withColumn("validation_status", status)
-            .withColumn("is_preferred", exprs.method_rank() == F.col("_best_rank"))
-            .drop("_srcs", "_best_rank"))
+    return out.withColumn("validation_status", status).drop("_srcs")
 
 
 def propagate_status(facts: DataFrame, tolerance_pct: float = schemas.DEFAULT_TOLERANCE_PCT) -> DataFrame:
@@ -143,9 +140,21 @@ def propagate_status_binary(facts: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def preferred_facts(facts: DataFrame, tolerance_pct: float = schemas.DEFAULT_TOLERANCE_PCT) -> DataFrame:
-    """One value and status per metric key: the best-ranked method's fact."""
-    return (with_first_pair_status(facts, tolerance_pct).where("is_preferred")
-            .select(*schemas.METRIC_KEY, "extraction_method", "metric_value", "validation_status"))
+    """One value and status per metric key: the best-ranked method's fact, judged by the key's
+    first two sources.  The methods' values are numbers, so a hash aggregate finds them without a sort."""
+    def of_best(what) -> F.Column:
+        best = F
+        for m in schemas.METHODS:  # in order of rank
+            best = best.when(F.col(f"has_{m}"), what(m))
+        return best
+
+    value = lambda m: F.col(_value_col(m))
+    srcs = _ranked_sources(value)
+    status = F.when(F.size(srcs) >= 2, exprs.status_from_comparison(
+        exprs.comparison_status(srcs[0]["metric_value"], srcs[1]["metric_value"], tolerance_pct))).otherwise(schemas.UNVALIDATED)
+    return method_values(facts).where(" or ".join(f"has_{m}" for m in schemas.METHODS)).select(
+        *schemas.METRIC_KEY, of_best(F.lit).alias("extraction_method"), of_best(value).alias("metric_value"),
+        status.alias("validation_status"))
 
 
 def normalize_units(facts: DataFrame, scales: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def distinct_validations(log: DataFrame) -> DataFrame:
     """The newest comparison per metric key and source pair (checked_at, then id)."""
     newest = F.max(F.struct("checked_at", "validation_id", "value_a", "value_b",
                             "pct_difference", "status")).alias("_n")
-    return log.groupBy(*VALIDATION_KEY).agg(newest).select(
+    return exprs.group_by_hash(log, *VALIDATION_KEY).agg(newest).select(
         F.col("_n.validation_id").alias("validation_id"), *VALIDATION_KEY,
         F.col("_n.value_a").alias("value_a"), F.col("_n.value_b").alias("value_b"),
         F.col("_n.pct_difference").alias("pct_difference"), F.col("_n.status").alias("status"),

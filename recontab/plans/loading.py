@@ -104,7 +104,7 @@ def load_candidates(store: Store, candidates: DataFrame, run_id: int) -> LoadCou
     each for the result, while tasks below a shuffle may run again when an executor is lost."""
     rejected = F.col("error_type").isNotNull()
     first = F.min(F.struct("at", "seq", *PAYLOAD, *REJECTION)).alias("first")
-    kept = (candidates.groupBy(*schemas.FACT_KEY, F.when(rejected, F.struct("at", "seq")).alias("own"))
+    kept = (exprs.group_by_hash(candidates.withColumn("own", F.when(rejected, F.struct("at", "seq"))), *schemas.FACT_KEY, "own")
             .agg(first, F.count(F.lit(1)).alias("n"))
             .select(*schemas.FACT_KEY, "first.*", "n", F.when(F.col("own").isNull(), "valid").otherwise("rejected").alias("outcome")))
     valid, seen = F.col("outcome") == "valid", Observation()

@@ -97,7 +97,8 @@ class Store:
         except AnalysisException:
             if name not in SCHEMAS:
                 raise
-            return self.spark.createDataFrame([], self.schema(name))
+            # Known to be empty when a query is planned, so that a join with it needs no shuffle.
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema(name)]).where(F.lit(False))
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         if name not in SCHEMAS:

@@ -8,7 +8,9 @@ import inspect
 import pytest
 
 from conftest import scale_dir
+from recontab.operators import text
 from recontab.plans import queries
+from recontab.plans.store import Store
 
 FORBIDDEN = {
     "BatchEvalPython": "row-at-a-time Python UDF",
@@ -60,3 +62,28 @@ def test_text_is_tokenised_once(spark, name):
     plan = physical_plan(getattr(queries, name)(spark, scale_dir("sf0.001")))
     operators = [line for line in plan.splitlines() if "regexp_extract_all(body" in line]
     assert len(operators) == 1, f"{name}: {len(operators)} operators tokenise the text"
+
+
+@pytest.mark.parametrize("name", ["check_gross_margin", "missing_metrics"])
+def test_figures_are_chosen_without_a_sort(spark, name):
+    """Above the load, whose aggregate keeps text, nothing is sorted and no window is formed."""
+    above = physical_plan(getattr(queries, name)(spark, scale_dir("sf0.001"))).split("SortAggregate")[0]
+    assert not {op for op in ("Window", "ObjectHashAggregate") if op in above}
+
+
+def test_new_rows_of_an_unwritten_table_need_no_shuffle(spark, scratch):
+    known = Store(spark, f"{scratch}/store").read("companies").select("ticker")
+    new = spark.range(10).selectExpr("string(id) ticker").join(known, "ticker", "left_anti")
+    assert "Exchange" not in physical_plan(new) and new.count() == 10
+
+
+def test_lines_are_chosen_before_they_are_trimmed(spark):
+    """The made-up labels and lines begin or end in white space, or hold nothing else."""
+    body = "\u2003Cash  5 4 \t\n Cash 5\nCash\n\n  7\nCash flow 1\nSales  \u00a0"
+    docs = spark.createDataFrame([(1, 1, 2025, body)], "raw_id BIGINT, company_id BIGINT, fiscal_year INT, repaired_text STRING")
+    chosen = lambda *labels: [(r.line_no, r.label, r.rest) for r in text.select_statement_lines(docs, list(labels)).collect()]
+    assert chosen("Cash", " Cash", "Sales ", "Sales") == [(1, "Cash", "  5 4"), (2, "Cash", " 5"), (3, "Cash", ""), (7, "Sales", "")]
+    assert chosen(" Cash", "Sales ") == [] == chosen()
+    assert chosen("") == [(4, "", ""), (5, "", "7")]
+    plan = physical_plan(text.select_statement_lines(docs, ["Cash"]))
+    assert plan.index("RLIKE(_line") < plan.index("RLIKE(trim(_line")
